@@ -57,11 +57,11 @@ def balance(df: DataFrame) -> DataFrame:
 def process_lake(spark: SparkSession, root: str, warehouse: str, run_ts: datetime | None = None,
                  label: str | None = None, date: str | None = None,
                  feeds: list[str] | None = None, files: DataFrame | None = None,
-                 run_id: str | None = None) -> DataFrame:
+                 run_id: str | None = None, use_input_ledger: bool = True) -> DataFrame:
     """Load every classified, not yet loaded lake file into its table and report per table.
 
-    A file is skipped when the input ledger (``load_ledger`` under ``root``) or the warehouse ledger
-    holds its path with its feed code. Whole-file rejects (unreadable workbooks) are listed in the
+    A file is skipped when the warehouse ledger, or with ``use_input_ledger`` the input ledger
+    (``load_ledger`` under ``root``), holds its path with its feed code. Whole-file rejects (unreadable workbooks) are listed in the
     run's rejects and left out of the ledger, so they are retried.
     """
     run_ts = run_ts or session.utc_now()
@@ -73,8 +73,10 @@ def process_lake(spark: SparkSession, root: str, warehouse: str, run_ts: datetim
     classified = routing.classify_files(lake.scan_lake(listing, label, date)).filter(F.col("feed").isNotNull())
     codes = routing.resolve_feeds(feeds)
     classified = classified.filter(F.col("feed").isin(codes))
-    done = (lake.read_table(spark, root, "load_ledger").select(F.col("source").alias("path"), "feed")
-            .unionByName(wh.ledger().select(F.col("source").alias("path"), "feed")).distinct())
+    done = wh.ledger().select(F.col("source").alias("path"), "feed")
+    if use_input_ledger:
+        done = done.unionByName(lake.read_table(spark, root, "load_ledger").select(F.col("source").alias("path"), "feed"))
+    done = done.distinct()
     flagged = classified.join(done.withColumn("_loaded", F.lit(True)), ["path", "feed"], "left")
     counts = {r["feed"]: (r["todo"], r["skipped"]) for r in
               flagged.groupBy("feed").agg(F.count_if(F.col("_loaded").isNull()).alias("todo"),

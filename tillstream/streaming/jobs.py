@@ -20,9 +20,16 @@ from tillstream.sources.sinks import Warehouse
 
 
 def _stream(spark: SparkSession, root: str, table: str, max_files: int = 1) -> DataFrame:
+    """Table ``<root>/<table>.parquet`` (a file or a folder of part files) read as a file stream."""
     path = f"{root.rstrip('/')}/{table}.parquet"
     schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root)
 
 
 def run_available(stream_df: DataFrame, fn, checkpoint: str, output_mode: str = "append") -> None:
@@ -62,7 +69,7 @@ def site_daily_sales_stream(spark: SparkSession, root: str, warehouse: str) -> D
 
     def batch(df: DataFrame, batch_id: int) -> None:
         pipelines.process_lake(spark, root, warehouse, run_ts=run_ts, files=df.dropDuplicates(["path"]),
-                               feeds=["FACT"], run_id=f"stream-{batch_id}")
+                               feeds=["FACT"], run_id=f"stream-{batch_id}", use_input_ledger=False)
 
     run_available(_stream(spark, root, "lake_files"), batch, f"{warehouse}/_checkpoint")
     inv = Warehouse(spark, warehouse).table("invoices", schemas.INVOICES)
