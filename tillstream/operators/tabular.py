@@ -142,9 +142,18 @@ def _file_rejects(expanded: DataFrame, feed: str) -> DataFrame:
                     F.lit(None).cast("bigint").alias("row_no"), F.col("error").alias("reason")))
 
 
-def parse_workbook_feed(docs: DataFrame, code: str, run_ts: datetime) -> tuple[DataFrame, DataFrame]:
-    """Rows of a workbook feed (UBII, UBIIDET, PDYA, MEGA) and its rejects."""
-    expanded = expand_sheets(docs, KEY_COLUMNS)
+WORKBOOK_FEEDS = ("UBII", "UBIIDET", "PDYA", "MEGA")
+
+
+def parse_workbook_feed(docs: DataFrame, code: str, run_ts: datetime,
+                        expanded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rows of a workbook feed (UBII, UBIIDET, PDYA, MEGA) and its rejects.
+
+    ``expanded`` may carry sheet rows already produced by :func:`expand_sheets` (for example read
+    back from a staging table), so a run that needs both rows and rejects reads each workbook once.
+    """
+    if expanded is None:
+        expanded = expand_sheets(docs, KEY_COLUMNS)
     rows = expanded.filter(F.col("error").isNull())
     if code in ("UBII", "UBIIDET"):
         rows = rows.filter((F.col("row_no") > 0) & ~_first_cell_absent())
@@ -300,7 +309,8 @@ def parse_platco(docs: DataFrame, run_ts: datetime) -> tuple[DataFrame, DataFram
     return good, rejects
 
 
-def parse_feed(docs: DataFrame, code: str, run_ts: datetime) -> tuple[DataFrame, DataFrame]:
+def parse_feed(docs: DataFrame, code: str, run_ts: datetime,
+               expanded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse documents of a tabular feed; ``docs`` needs ``source`` or ``path`` plus lineage columns."""
     if "source" not in docs.columns:
         docs = docs.withColumn("source", F.col("path"))
@@ -308,4 +318,4 @@ def parse_feed(docs: DataFrame, code: str, run_ts: datetime) -> tuple[DataFrame,
         return parse_credicard(docs, run_ts)
     if code == "PLATCO":
         return parse_platco(docs, run_ts)
-    return parse_workbook_feed(docs, code, run_ts)
+    return parse_workbook_feed(docs, code, run_ts, expanded)

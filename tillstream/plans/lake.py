@@ -39,10 +39,22 @@ def scan_lake_by_label_date(spark: SparkSession, root: str, label: str | None =
             .select("path", "basename", "etiqueta", "file_date", "length"))
 
 
+def balance(df: DataFrame) -> DataFrame:
+    """Spread per-file parsing over the cluster when the input arrives in too few partitions.
+
+    Parsing is CPU-bound per file, so a listing that fits one split (a small lake, or one day of
+    one label) is redistributed; a large lake already arrives in many splits and is left alone.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def feed_documents(spark: SparkSession, root: str, code: str) -> DataFrame:
     """Parser input for one lake feed: its files with lineage columns and content."""
     files = classified_files(spark, root).filter(F.col("feed") == code)
-    return lake.as_documents(files.drop("basename", "etiqueta", "file_date"))
+    return balance(lake.as_documents(files.drop("basename", "etiqueta", "file_date")))
 
 
 def _ts(run_ts: datetime | None) -> datetime:

@@ -24,7 +24,8 @@ REPORT_SCHEMA = ("target_table string, files bigint, skipped bigint, rejected_fi
                  "records bigint, loaded bigint, status string")
 
 
-def parse_documents(docs: DataFrame, code: str, run_ts: datetime) -> tuple[DataFrame, DataFrame]:
+def parse_documents(docs: DataFrame, code: str, run_ts: datetime,
+                    expanded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed rows and rejects for documents of one feed, whatever path brought them."""
     if code == "FACT":
         return fiscal.parse_invoices(docs, run_ts), _no_rejects(docs)
@@ -32,22 +33,26 @@ def parse_documents(docs: DataFrame, code: str, run_ts: datetime) -> tuple[DataF
         return fiscal.parse_credit_notes(docs, run_ts), _no_rejects(docs)
     if code == "REPZ":
         return fiscal.parse_z_reports(docs, run_ts), _no_rejects(docs)
-    return tabular.parse_feed(docs, code, run_ts)
+    return tabular.parse_feed(docs, code, run_ts, expanded)
+
+
+def staged_parse(wh: Warehouse, docs: DataFrame, code: str, run_id: str, run_ts: datetime,
+                 stage: str) -> tuple[DataFrame, DataFrame]:
+    """Parse once per run: workbook feeds stage their sheet rows (a written table in the shared
+    warehouse folder) so rows, rejects and counts all read the same expansion."""
+    if code in tabular.WORKBOOK_FEEDS:
+        target = wh.path(f"_staging_{stage}", run_id)
+        tabular.expand_sheets(docs, tabular.KEY_COLUMNS).write.mode("overwrite").parquet(target)
+        expanded = docs.sparkSession.read.parquet(target)
+        return parse_documents(docs, code, run_ts, expanded)
+    return parse_documents(docs, code, run_ts)
 
 
 def _no_rejects(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.createDataFrame([], schemas.REJECTS)
 
 
-def balance(df: DataFrame) -> DataFrame:
-    """Spread per-file parsing over the cluster when the input arrives in too few partitions.
-
-    Parsing is CPU-bound per file; a large lake already arrives in many splits and is left alone.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+balance = L.balance
 
 
 # --------------------------------------------------------------------------------------------
@@ -93,10 +98,12 @@ def process_lake(spark: SparkSession, root: str, warehouse: str, run_ts: datetim
             docs = balance(lake.as_documents(todo.filter(F.col("feed") == feed.code)
                                              .drop("basename", "etiqueta", "file_date")))
             docs = docs.withColumn("source", F.col("path"))
-            good, rejects = parse_documents(docs, feed.code, run_ts)
+            good, rejects = staged_parse(wh, docs, feed.code, run_id, run_ts, feed.code)
             records = wh.write(good, feed.table, run_id, feed.schema)
             wh.write(rejects, f"{REJECTS_TABLE}/{feed.code}", run_id, schemas.REJECTS)
-            file_rejects = rejects.filter(F.col("level") == "file").select(F.col("source").alias("path")).distinct()
+            written_rejects = wh.table_run(f"{REJECTS_TABLE}/{feed.code}", run_id, schemas.REJECTS)
+            file_rejects = (written_rejects.filter(F.col("level") == "file")
+                            .select(F.col("source").alias("path")).distinct())
             rejected_files = file_rejects.count()
             reject_parts.append(rejects)
             ledger_parts.append(docs.select(F.col("path").alias("source"), F.lit(feed.code).alias("feed"))
@@ -308,7 +315,7 @@ def sync_feed(spark: SparkSession, root: str, warehouse: str, feed: str, run_ts:
     docs.write.mode("overwrite").parquet(staged)
     docs = balance(spark.read.parquet(staged))
     present = docs.filter(F.col("content").isNotNull())
-    good, rejects = parse_documents(present, code, run_ts)
+    good, rejects = staged_parse(wh, present, code, run_id, run_ts, f"{feed}_sheets")
     missing = docs.filter(F.col("content").isNull()).select(
         F.lit(feed).alias("feed"), "source", F.lit("file").alias("level"),
         F.lit(None).cast("bigint").alias("row_no"), F.lit("missing blob").alias("reason"))

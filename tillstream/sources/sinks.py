@@ -80,6 +80,16 @@ class Warehouse:
         marker.write.mode("overwrite").parquet(self.path(RUNS_TABLE, run_id))
         return n
 
+    def table_run(self, table: str, run_id: str, schema: T.StructType) -> DataFrame:
+        """Rows one run wrote to ``table`` (empty when it wrote none), committed or not."""
+        target = self.path(table, run_id)
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(target)
+        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(jpath):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(target)
+
     def is_committed(self, run_id: str) -> bool:
         """Whether ``run_id`` already wrote its commit marker (a replayed batch must not run again)."""
         jvm = self.spark.sparkContext._jvm
