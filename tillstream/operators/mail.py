@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillstream import schemas
 from tillstream.functions import html as html_fn
@@ -140,7 +141,7 @@ def message_bodies(parts: DataFrame) -> DataFrame:
     return firsts
 
 
-_html_text_udf = F.pandas_udf(html_fn.html_to_text_series, "string")
+_html_text_udf = F.pandas_udf(html_fn.html_to_text_series, T.StringType())
 
 
 def bodies_text(firsts: DataFrame, messages: DataFrame) -> DataFrame:

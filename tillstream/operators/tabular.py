@@ -27,7 +27,7 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 LINEAGE = ["etiqueta", "filename", "gmail_msg_id"]
 KEY_COLUMNS = ["source", "etiqueta", "filename", "gmail_msg_id"]
-_NULL_S = F.lit(None).cast("string")
+
 
 
 def _sheet_output_schema(keys: list[str]) -> T.StructType:
@@ -69,7 +69,7 @@ def _cell_value(i: int, typ: str, blank_numeric_null: bool) -> tuple[Column, Col
     is_str, is_num, is_bool, is_date = kind == "string", kind == "number", kind == "bool", kind == "date"
     no_error = F.lit(False)
     if typ == "str":
-        val = (F.when(absent, _NULL_S)
+        val = (F.when(absent, F.lit(None).cast("string"))
                .when(is_date & (F.length(v) == 10), F.concat(v, F.lit(" 00:00:00")))
                .otherwise(stripped))
         return val, no_error
