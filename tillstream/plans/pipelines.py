@@ -88,7 +88,7 @@ def process_lake(spark: SparkSession, root: str, warehouse: str, run_ts: datetim
                                           F.count_if(F.col("_loaded").isNotNull()).alias("skipped")).collect()}
     todo = flagged.filter(F.col("_loaded").isNull()).drop("_loaded")
 
-    report, ledger_parts, reject_parts = [], [], []
+    report, rejected_paths = [], []
     for feed in schemas.FEEDS:
         if feed.code not in codes:
             continue
@@ -100,22 +100,19 @@ def process_lake(spark: SparkSession, root: str, warehouse: str, run_ts: datetim
             docs = docs.withColumn("source", F.col("path"))
             good, rejects = staged_parse(wh, docs, feed.code, run_id, run_ts, feed.code)
             records = wh.write(good, feed.table, run_id, feed.schema)
-            wh.write(rejects, f"{REJECTS_TABLE}/{feed.code}", run_id, schemas.REJECTS)
-            written_rejects = wh.table_run(f"{REJECTS_TABLE}/{feed.code}", run_id, schemas.REJECTS)
-            file_rejects = (written_rejects.filter(F.col("level") == "file")
-                            .select(F.col("source").alias("path")).distinct())
-            rejected_files = file_rejects.count()
-            reject_parts.append(rejects)
-            ledger_parts.append(docs.select(F.col("path").alias("source"), F.lit(feed.code).alias("feed"))
-                                .join(file_rejects.withColumnRenamed("path", "source"), "source", "left_anti"))
+            if feed.code not in ("FACT", "NC", "REPZ"):
+                table = f"{REJECTS_TABLE}/{feed.code}"
+                if wh.write(rejects, table, run_id, schemas.REJECTS):
+                    files_out = (wh.table_run(table, run_id, schemas.REJECTS).filter(F.col("level") == "file")
+                                 .select(F.col("source").alias("path"), F.lit(feed.code).alias("feed")).distinct())
+                    rejected_files = files_out.count()
+                    rejected_paths.append(files_out)
         report.append((feed.table, n_todo - rejected_files, n_skipped, rejected_files, records, records))
-    if ledger_parts:
-        all_rows = ledger_parts[0]
-        for part in ledger_parts[1:]:
-            all_rows = all_rows.unionByName(part)
-        wh.commit(run_id, all_rows, run_ts)
-    else:
-        wh.commit(run_id, spark.createDataFrame([], "source string, feed string"), run_ts)
+    # One ledger write for the run: every parsed file except whole-file rejects, which are retried.
+    loaded = todo.select(F.col("path").alias("source"), "feed")
+    for part in rejected_paths:
+        loaded = loaded.join(part.withColumnRenamed("path", "source"), ["source", "feed"], "left_anti")
+    wh.commit(run_id, loaded, run_ts)
     status = "OK" if all(r[3] == 0 for r in report) else "PARCIAL"
     return spark.createDataFrame([r + (status,) for r in report], REPORT_SCHEMA)
 
