@@ -17,17 +17,17 @@ from tillstream.operators import alerts, mail, routing
 from tillstream.plans import analytics
 from tillstream.sources import lake
 
-SITE_LABELS_CONF = "tillstream.site_labels"
-
 INGEST_FEED = "ingest"
 
 
-def site_labels(spark: SparkSession, wanted: list[str] | None = None) -> list[str] | None:
-    """Wanted site labels: the argument, else the ``tillstream.site_labels`` setting (comma list)."""
+def site_labels(spark: SparkSession, root: str, wanted: list[str] | None = None) -> list[str]:
+    """Names of the labels that stand for sites: the argument, else the ``site_labels`` table.
+
+    The table has one row per site of the business, so its names fit a filter expression.
+    """
     if wanted is not None:
         return wanted
-    conf = spark.conf.get(SITE_LABELS_CONF, None)
-    return [w.strip() for w in conf.split(",") if w.strip()] if conf else None
+    return [row["name"] for row in lake.read_table(spark, root, "site_labels").select("name").collect()]
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +58,7 @@ def message_headers(spark: SparkSession, root: str, run_ts: datetime | None = No
 
 def label_messages(spark: SparkSession, root: str, wanted: list[str] | None = None) -> DataFrame:
     """Site label of each message carrying one (alphabetically first wanted label)."""
-    return mail.label_messages(messages(spark, root), labels(spark, root), site_labels(spark, wanted))
+    return mail.label_messages(messages(spark, root), labels(spark, root), site_labels(spark, root, wanted))
 
 
 def pending_messages(spark: SparkSession, root: str, feeds: list[str] | None = None,
@@ -73,7 +73,7 @@ def pending_messages(spark: SparkSession, root: str, feeds: list[str] | None = N
     if extra_ledger is not None:
         led = led.unionByName(extra_ledger.select("source", "feed"))
     return mail.pending_messages(msgs if msgs is not None else messages(spark, root), labels(spark, root), led,
-                                 feeds, site_labels(spark, wanted))
+                                 feeds, site_labels(spark, root, wanted))
 
 
 def message_bodies_text(spark: SparkSession, root: str) -> DataFrame:
