@@ -29,7 +29,7 @@ TOP = 2
 SENT_GRAMS = 1 << 20
 SENT_WORDS = 1 << 17
 #: Distinct n-grams or words that a task gathers before it passes them on.
-GATHERED = 1 << 20
+GATHERED = 1 << 19
 FOLDS, HELD_OUT_FOLD = 5, 1
 #: Stands for the end of a text among the words.
 END_WORD = 0
@@ -84,7 +84,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         learned = ~held_out(batch["doc_id"])
-        for first, last, data, offsets in arrays.slices(batch["text"], 4 * arrays.SLICE_BYTES):
+        for first, last, data, offsets in arrays.slices(batch["text"], 2 * arrays.SLICE_BYTES):
             data = arrays.LOWER[data]
             words = arrays.Pieces(data, offsets)
             text, bounds = normal_bytes(data, words)

@@ -22,7 +22,7 @@ ITERATIONS = 12
 #: Iterations planned together before their result is written.
 TOGETHER = 4
 #: Excess of distrust over trust at which a host is blocked; the mean host has a score of 1.
-MAX_DISTRUST = 1.0
+MAX_DISTRUST = 0.25
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
