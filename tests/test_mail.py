@@ -96,3 +96,14 @@ def test_transfer_alerts(spark):
     assert (c.banco, c.emisor, c.monto_usd, str(c.fecha), c.referencia, c.memo) == (
         "BOFA", "EVA PRUEBA", 15.0, "2026-03-29", None, None)
     assert len(a.id) == 64
+
+
+def test_parts_at_any_depth_and_undecodable_data(spark):
+    tree = part("application/octet-stream", filename="FAC1.txt", att="A1")
+    for _ in range(40):
+        tree = part("multipart/mixed", parts=[tree])
+    parts = mail.flatten_parts(messages(spark, {"m1": tree}))
+    assert parts.agg({"depth": "max"}).first()[0] == 40
+    assert [a.filename for a in mail.attachment_parts(parts).collect()] == ["FAC1.txt"]
+    blobs = spark.createDataFrame([("m1", "A1", "aGk"), ("m1", "A2", "aGkxx"), ("m1", "A3", "aGk=")], "msg_id string, attachment_id string, data string")
+    assert {r.attachment_id: r.content for r in mail.distinct_blobs(blobs).collect()} == {"A1": b"hi", "A2": None, "A3": b"hi"}

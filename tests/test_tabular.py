@@ -54,8 +54,8 @@ def workbook(rows: list[list], date_cells: set[tuple[int, int]] = frozenset()) -
 
 def test_reader_kinds_and_padding():
     data = workbook([["a", "b"], [1, 2.5, True], [], [46110.5, "x"]], date_cells={(3, 0)})
-    rows = xlsx.read_first_sheet(data)
-    assert len(rows) == 4 and all(len(r) == 3 for r in rows)
+    widths, rows = zip(*xlsx.read_first_sheet(data))
+    assert widths == (2, 3, 0, 2) and all(len(r) == 3 for r in rows)
     assert rows[1] == [("number", "1"), ("number", "2.5"), ("bool", "True")]
     assert rows[2] == [None, None, None]
     assert rows[3][0] == ("date", "2026-03-29 12:00:00")
@@ -153,3 +153,38 @@ def test_platco(spark):
     assert rows[0].monto == 1234.5 and rows[0].monto_abonado == 1215.98
     assert rows[1].tipo_transaccion is None and rows[1].monto is None
     assert sorted(r.reason.split(":")[0] for r in rejects.collect()) == ["bad date", "short record"]
+
+
+def test_damaged_byte_never_fails_a_job():
+    data = workbook([["a", "b"], *[[i, i / 7, f"text {i}"] for i in range(60)]], date_cells=set())
+    for at in range(0, len(data), 7):
+        broken = data[:at] + bytes([data[at] ^ 0x5A]) + data[at + 1:]
+        try:
+            assert len(list(xlsx.read_first_sheet(broken))) <= 61
+        except xlsx.WorkbookError:
+            pass
+
+
+def test_short_settlement_row_is_rejected(spark):
+    row = [45761, "T1", "Centro", 13, "TDC", "SI"] + [1.5] * 20
+    docs = make_docs(spark, {"A/2026/01/01/Liquidacion.xlsx": workbook([[f"h{i}" for i in range(26)], row, row[:20]], date_cells={(1, 0), (2, 0)})})
+    good, rejects = tabular.parse_feed(docs, "UBII", RUN)
+    assert good.count() == 1
+    assert [(r.row_no, r.reason) for r in rejects.collect()] == [(2, "short row: 20 cells, 26 needed")]
+
+
+def test_acquirer_csv_quoting(spark):
+    # made-up records: a line break in quotes, doubled quotes, a very long field, blank lines and a footer
+    body = "a\nb\nc\nd\n" + '"T1",L1,S1,01/02/2026,"VENTA\n""X""",\'4111,A1,,,"1,234.50"\n' + f'T2,L1,S2,01/02/2026,{"y" * 100_000}\n' + "Totales,1\n\n"
+    good, rejects = tabular.parse_feed(make_docs(spark, {"A/2026/01/01/TransaccionesRealizadas.csv": body.encode("latin-1")}), "PLATCO", RUN)
+    got = {r.terminal: r for r in good.collect()}
+    assert set(got) == {"T1", "T2"} and rejects.count() == 0
+    assert (got["T1"].tipo_transaccion, got["T1"].tarjeta, got["T1"].monto) == ('VENTA\n"X"', "4111", 1234.5)
+    assert len(got["T2"].tipo_transaccion) == 100_000
+
+
+def test_processor_json_needs_a_whole_array_of_objects(spark):
+    one = '{"0": "77", "6": "4111", "8": "1.234,50"}'
+    texts = {"a": f"[{one}, {one}]", "b": f"[{one}, {one}", "c": f"[{one}, 3]", "d": "[]", "e": ""}
+    good, _ = tabular.parse_feed(make_docs(spark, {f"{k}/2026/01/01/export.json": t.encode() for k, t in texts.items()}), "CREDICARD", RUN)
+    assert [(r.etiqueta, r.monto) for r in good.collect()] == [("A", 1234.5)] * 2

@@ -4,7 +4,7 @@ This is the per-file helper behind the ``sheet_rows`` job; Spark distributes the
 turns one workbook's bytes into numbered rows of typed cells. It understands shared, inline and rich
 strings, booleans, formula cached values, date styles (built-in and custom formats) and both date
 epochs. Rows are numbered from 0 including blank rows, cut after the last row with data, and padded
-to the widest row. A workbook that inflates beyond ``max_inflated`` bytes is refused.
+to the widest row. Sheets of any size are read as a stream, row by row.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ import io
 import posixpath
 import re
 import zipfile
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -23,7 +25,9 @@ PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 # Built-in number formats that display dates or times (ECMA-376 18.8.30).
 BUILTIN_DATE_FORMATS = set(range(14, 23)) | {45, 46, 47}
 
-DEFAULT_MAX_INFLATED = 256 * 1024 * 1024
+#: Rows of one sheet that are passed on together, and cells that are kept while its width is worked out.
+CHUNK_ROWS = 1000
+KEPT_CELLS = 500_000
 
 
 class WorkbookError(Exception):
@@ -85,49 +89,41 @@ def format_datetime(dt: datetime) -> str:
     return str(dt)
 
 
-class _Limited:
-    def __init__(self, limit: int):
-        self.left = limit
-
-    def read(self, zf: zipfile.ZipFile, name: str) -> bytes:
-        info = zf.getinfo(name)
-        if info.file_size > self.left:
-            raise WorkbookError("workbook inflates beyond the size limit")
-        self.left -= info.file_size
-        return zf.read(name)
-
-
 def _resolve(base_dir: str, target: str) -> str:
     if target.startswith("/"):
         return target.lstrip("/")
     return posixpath.normpath(posixpath.join(base_dir, target))
 
 
-def read_first_sheet(data: bytes, max_inflated: int = DEFAULT_MAX_INFLATED) -> list[list]:
-    """Rows of the first worksheet as lists of ``(kind, value)`` tuples or ``None`` for empty cells."""
-    if data is None or len(data) == 0:
+def read_first_sheet(data: bytes) -> Iterator[tuple[int, list]]:
+    """Width and cells of each row of the first worksheet; cells are ``(kind, value)`` or ``None``.
+
+    Rows are padded to the widest one and end with the last that has a value; the width is the row's own.
+    The whole sheet is read before its first row is passed on, so damage anywhere in it gives no rows.
+    """
+    if not data:
         raise WorkbookError("empty file")
     try:
-        zf = zipfile.ZipFile(io.BytesIO(data))
-    except zipfile.BadZipFile as exc:
+        archive = zipfile.ZipFile(io.BytesIO(data))
+    except Exception as exc:
         raise WorkbookError("not a zip archive (legacy .xls or corrupt)") from exc
     try:
-        return _read(zf, _Limited(max_inflated))
+        return _read(archive)
     except WorkbookError:
         raise
-    except (KeyError, ET.ParseError, zipfile.BadZipFile, ValueError, EOFError, OSError) as exc:
+    except Exception as exc:  # damaged bytes can fail in the archive, the XML or any cell
         raise WorkbookError(f"unreadable workbook: {type(exc).__name__}: {exc}") from exc
 
 
-def _read(zf: zipfile.ZipFile, lim: _Limited) -> list[list]:
+def _read(zf: zipfile.ZipFile) -> Iterator[tuple[int, list]]:
     names = set(zf.namelist())
     wb_path = "xl/workbook.xml"
     if "_rels/.rels" in names:
-        for rel in ET.fromstring(lim.read(zf, "_rels/.rels")).iter(PKG_REL_NS + "Relationship"):
+        for rel in ET.fromstring(zf.read("_rels/.rels")).iter(PKG_REL_NS + "Relationship"):
             if rel.get("Type", "").endswith("/officeDocument"):
                 wb_path = _resolve("", rel.get("Target"))
     wb_dir = posixpath.dirname(wb_path)
-    wb = ET.fromstring(lim.read(zf, wb_path))
+    wb = ET.fromstring(zf.read(wb_path))
     date1904 = False
     pr = wb.find(NS + "workbookPr")
     if pr is not None and pr.get("date1904") in ("1", "true"):
@@ -140,7 +136,7 @@ def _read(zf: zipfile.ZipFile, lim: _Limited) -> list[list]:
     rels_path = posixpath.join(wb_dir, "_rels", posixpath.basename(wb_path) + ".rels")
     targets, sst_path, styles_path = {}, None, None
     if rels_path in names:
-        for rel in ET.fromstring(lim.read(zf, rels_path)).iter(PKG_REL_NS + "Relationship"):
+        for rel in ET.fromstring(zf.read(rels_path)).iter(PKG_REL_NS + "Relationship"):
             tgt = _resolve(wb_dir, rel.get("Target"))
             targets[rel.get("Id")] = tgt
             typ = rel.get("Type", "")
@@ -156,12 +152,12 @@ def _read(zf: zipfile.ZipFile, lim: _Limited) -> list[list]:
 
     shared = []
     if sst_path and sst_path in names:
-        for si in ET.fromstring(lim.read(zf, sst_path)).iter(NS + "si"):
+        for si in ET.fromstring(zf.read(sst_path)).iter(NS + "si"):
             shared.append(_text_of(si))
 
     date_styles = set()
     if styles_path and styles_path in names:
-        st = ET.fromstring(lim.read(zf, styles_path))
+        st = ET.fromstring(zf.read(styles_path))
         custom = {}
         nf = st.find(NS + "numFmts")
         if nf is not None:
@@ -174,33 +170,44 @@ def _read(zf: zipfile.ZipFile, lim: _Limited) -> list[list]:
                 if fid in BUILTIN_DATE_FORMATS or (fid in custom and _is_date_format(custom[fid])):
                     date_styles.add(i)
 
-    rows: dict[int, dict[int, tuple]] = {}
-    width = 0
-    sheet = ET.fromstring(lim.read(zf, sheet_path))
-    data = sheet.find(NS + "sheetData")
-    next_row = 0
-    for row in (data.findall(NS + "row") if data is not None else []):
-        r = row.get("r")
-        row_idx = int(r) - 1 if r else next_row
-        next_row = row_idx + 1
-        cells = rows.setdefault(row_idx, {})
-        next_col = 0
-        for c in row.findall(NS + "c"):
-            ref = c.get("r")
-            col = _col_index(ref) if ref else next_col
-            next_col = col + 1
-            width = max(width, col + 1)
-            cells[col] = _cell(c, shared, date_styles, date1904)
-
-    last = -1
-    for idx, cells in rows.items():
-        if any(v is not None for v in cells.values()):
-            last = max(last, idx)
-    out = []
-    for idx in range(last + 1):
-        cells = rows.get(idx, {})
-        out.append([cells.get(i) for i in range(width)])
-    return out
+    def rows() -> Iterator[tuple[int, int, dict]]:
+        with zf.open(sheet_path) as stream:
+            number, above = -1, []
+            for event, element in ET.iterparse(stream, ("start", "end")):
+                if event == "start":
+                    above.append(element)
+                    continue
+                above.pop()
+                if element.tag == NS + "row":
+                    at = int(element.get("r")) - 1 if element.get("r") else number + 1
+                    if at <= number:
+                        raise WorkbookError("rows out of order")
+                    number, cells, next_col = at, {}, 0
+                    for c in element.findall(NS + "c"):
+                        next_col = _col_index(c.get("r")) if c.get("r") else next_col
+                        cells[next_col] = _cell(c, shared, date_styles, date1904)
+                        next_col += 1
+                    yield number, max(cells, default=-1) + 1, cells
+                    above[-1].clear()  # rows read so far are not needed again
+
+    width, last, kept, n_cells = 0, -1, [], 0
+    for row in rows():
+        width, n_cells = max(width, row[1]), n_cells + row[1]
+        if any(v is not None for v in row[2].values()):
+            last = row[0]
+        if n_cells <= KEPT_CELLS:
+            kept.append(row)
+    return _padded(kept if n_cells <= KEPT_CELLS else rows(), width, last)
+
+
+def _padded(rows: Iterable[tuple[int, int, dict]], width: int, last: int) -> Iterator[tuple[int, list]]:
+    number = 0
+    for at, own, cells in rows:
+        if at > last:
+            break
+        yield from ((0, [None] * width) for _ in range(number, at))
+        yield own, [cells.get(i) for i in range(width)]
+        number = at + 1
 
 
 def _cell(c, shared, date_styles, date1904):
@@ -226,41 +233,32 @@ def _cell(c, shared, date_styles, date1904):
     return ("number", format_number(raw))
 
 
-def rows_with_cells(data: bytes, max_inflated: int = DEFAULT_MAX_INFLATED):
-    """``(row_no, [{"kind", "value"} | None, ...])`` pairs for the first sheet."""
-    for i, row in enumerate(read_first_sheet(data, max_inflated)):
-        yield i, [None if c is None else {"kind": c[0], "value": c[1]} for c in row]
-
-
-def sheet_batches(batches, max_inflated: int = DEFAULT_MAX_INFLATED):
+def sheet_batches(batches):
     """``mapInArrow`` body: rows of files in, rows of their first sheets out.
 
     Input batches carry ``content`` (bytes) plus any string key columns, which are copied to every
-    output row next to ``row_no``, ``cells`` and ``error``. A workbook that cannot be read yields one
-    row with ``error`` set and no cells.
+    output row next to ``row_no``, ``cells``, ``width`` and ``error``. A workbook that cannot be read yields
+    one row with ``error`` set and no cells.
     """
     import pyarrow as pa
 
     cell_type = pa.struct([("kind", pa.string()), ("value", pa.string())])
     for batch in batches:
         keys = [n for n in batch.schema.names if n != "content"]
-        key_values = {k: batch.column(batch.schema.get_field_index(k)).to_pylist() for k in keys}
-        contents = batch.column(batch.schema.get_field_index("content")).to_pylist()
-        out = {k: [] for k in keys}
-        out_r, out_c, out_e = [], [], []
-        for i, content in enumerate(contents):
+
+        def out(i, numbers, cells, widths, error=None):
+            arrays = [pa.array([batch.column(k)[i].as_py()] * len(numbers), pa.string()) for k in keys]
+            arrays += [pa.array(numbers, pa.int32()), pa.array(cells, pa.list_(cell_type)), pa.array(widths, pa.int32()),
+                       pa.array([error] * len(numbers), pa.string())]
+            return pa.RecordBatch.from_arrays(arrays, names=keys + ["row_no", "cells", "width", "error"])
+
+        for i in range(batch.num_rows):
             try:
-                produced = list(rows_with_cells(content, max_inflated))
-                error = None
+                rows = enumerate(read_first_sheet(batch.column("content")[i].as_py()))
             except WorkbookError as exc:
-                produced, error = [(None, None)], str(exc)
-            for row_no, cells in produced:
-                for k in keys:
-                    out[k].append(key_values[k][i])
-                out_r.append(row_no)
-                out_c.append(cells)
-                out_e.append(error)
-        arrays = [pa.array(out[k], pa.string()) for k in keys]
-        arrays += [pa.array(out_r, pa.int32()), pa.array(out_c, pa.list_(cell_type)),
-                   pa.array(out_e, pa.string())]
-        yield pa.RecordBatch.from_arrays(arrays, names=keys + ["row_no", "cells", "error"])
+                yield out(i, [None], [None], [None], str(exc))
+                continue
+            while chunk := list(islice(rows, CHUNK_ROWS)):
+                yield out(i, [n for n, _ in chunk],
+                          [[c and {"kind": c[0], "value": c[1]} for c in cells] for _, (_, cells) in chunk],
+                          [width for _, (width, _) in chunk])

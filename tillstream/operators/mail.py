@@ -17,17 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstream import schemas
+from tillstream.functions import exports
 from tillstream.functions import html as html_fn
 from tillstream.functions import text as tx
 
 cloudpickle.register_pickle_by_value(html_fn)
-
-MAX_DEPTH = 12
+cloudpickle.register_pickle_by_value(exports)
 
 NODE_SCHEMA = schemas.parse_schema(
     "partId string, mimeType string, filename string, "
     "headers array<struct<name:string,value:string>>, "
-    "body struct<size:bigint,data:string,attachmentId:string>, parts array<string>")
+    "body struct<size:bigint,data:string,attachmentId:string>")
 
 PROCESSED_LABEL = "PROCESADO"
 
@@ -42,34 +42,15 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
                  F.array_distinct(F.flatten(F.collect_list("label_ids"))).alias("label_ids")))
 
 
-def _node(json_col: Column) -> Column:
-    return F.from_json(json_col, NODE_SCHEMA)
-
-
-def _children(level: Column) -> Column:
-    def expand(p):
-        return F.transform(F.coalesce(p["node"]["parts"], F.array().cast("array<string>")),
-                           lambda c, i: F.struct(F.concat(p["path"], F.array(i)).alias("path"),
-                                                 _node(c).alias("node")))
-    return F.flatten(F.transform(level, expand))
-
-
-def flatten_parts(messages: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def flatten_parts(messages: DataFrame) -> DataFrame:
     """One row per MIME part at any depth, root included: ``msg_id, part_path, depth, node``.
 
     ``part_path`` holds child indices from the root (``[]`` for the root); ordering rows by it gives
-    pre-order. ``too_deep`` marks messages whose tree goes beyond ``max_depth`` levels.
+    pre-order.
     """
-    root = F.array(F.struct(F.array().cast("array<int>").alias("path"), _node(F.col("payload")).alias("node")))
-    df = messages.select("msg_id", root.alias("l0"))
-    for d in range(1, max_depth + 1):
-        df = df.withColumn(f"l{d}", _children(F.col(f"l{d - 1}")))
-    levels = [F.col(f"l{d}") for d in range(max_depth + 1)]
-    deepest = F.col(f"l{max_depth}")
-    too_deep = F.exists(deepest, lambda p: F.size(F.coalesce(p["node"]["parts"], F.array())) > 0)
-    return (df.select("msg_id", too_deep.alias("too_deep"), F.explode(F.concat(*levels)).alias("p"))
-            .select("msg_id", F.col("p.path").alias("part_path"), F.size("p.path").alias("depth"),
-                    F.col("p.node").alias("node"), "too_deep"))
+    parts = messages.select("msg_id", F.col("payload").alias("text")).mapInArrow(
+        exports.mime_nodes, "msg_id string, part_path array<int>, json string")
+    return parts.select("msg_id", "part_path", F.size("part_path").alias("depth"), F.from_json("json", NODE_SCHEMA).alias("node"))
 
 
 def mime_parts(parts: DataFrame) -> DataFrame:
@@ -84,8 +65,9 @@ def mime_parts(parts: DataFrame) -> DataFrame:
 
 
 def decode_base64url(c: Column) -> Column:
-    """Base64url text (``=`` padding optional) to bytes."""
-    return F.unbase64(F.translate(F.regexp_replace(c, "=+$", ""), "-_", "+/"))
+    """Base64url text (``=`` padding optional) to bytes; null if its length is impossible."""
+    digits = F.regexp_replace(F.translate(c, "-_", "+/"), "[^A-Za-z0-9+/]", "")
+    return F.unbase64(F.when(F.length(digits) % 4 != 1, digits))
 
 
 def _last_header(headers: Column, name: str) -> Column:
@@ -105,7 +87,7 @@ def header_date(value: Column) -> Column:
 
 def message_headers(messages: DataFrame, run_ts: datetime) -> DataFrame:
     """``msg_id, sender, msg_date, subject`` from the root headers (last duplicate wins)."""
-    root = _node(F.col("payload"))
+    root = F.from_json("payload", NODE_SCHEMA)
     h = root["headers"]
     fallback = F.to_date(F.lit(run_ts).cast("timestamp"))
     return messages.select(
@@ -175,7 +157,7 @@ def label_messages(messages: DataFrame, labels: DataFrame, wanted: list[str] | N
     """
     lab = wanted_labels(labels, wanted)
     exploded = messages.select("msg_id", F.explode("label_ids").alias("label_id"))
-    return (exploded.join(F.broadcast(lab), "label_id")
+    return (exploded.join(lab, "label_id")
             .groupBy("msg_id")
             .agg(F.min("uname").alias("etiqueta"), F.countDistinct("uname").alias("n_wanted")))
 
@@ -184,7 +166,7 @@ def processed_messages(messages: DataFrame, labels: DataFrame, mark: str = PROCE
     """Message ids carrying the processed mark on any exported copy."""
     mark_ids = labels.filter(F.upper("name") == mark.upper()).select("label_id")
     return (messages.select("msg_id", F.explode("label_ids").alias("label_id"))
-            .join(F.broadcast(mark_ids), "label_id", "left_semi").select("msg_id").distinct())
+            .join(mark_ids, "label_id", "left_semi").select("msg_id").distinct())
 
 
 def pending_messages(messages: DataFrame, labels: DataFrame, ledger: DataFrame, feeds: list[str],

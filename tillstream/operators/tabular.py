@@ -2,8 +2,8 @@
 
 Workbooks are expanded into numbered rows of typed cells by a ``mapInArrow`` stage (the only Python
 in these plans); positional layouts then cast cells with JVM expressions. JSON exports go through
-Spark's ``VARIANT`` type so ``0`` and ``"0"`` stay distinct, and CSV records are split with regular
-expressions so an empty field (``""``) and a missing one (null) stay distinct.
+Spark's ``VARIANT`` type object by object, so ``0`` and ``"0"`` stay distinct; in CSV records an empty
+field (``""``) and a missing one (null) stay distinct.
 
 Every parser returns ``(good, rejects)``: typed rows with lineage, and one row per rejected file or row
 with ``feed, source, level, row_no, reason``.
@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstream import schemas
+from tillstream.functions import exports, xlsx
 from tillstream.functions import text as tx
-from tillstream.functions import xlsx
 
 # Python workers receive the workbook reader by value, so executors need no installed package.
 cloudpickle.register_pickle_by_value(xlsx)
+cloudpickle.register_pickle_by_value(exports)
 
 LINEAGE = ["etiqueta", "filename", "gmail_msg_id"]
 KEY_COLUMNS = ["source", "etiqueta", "filename", "gmail_msg_id"]
@@ -32,7 +33,7 @@ KEY_COLUMNS = ["source", "etiqueta", "filename", "gmail_msg_id"]
 
 def _sheet_output_schema(keys: list[str]) -> T.StructType:
     return T.StructType([T.StructField(k, T.StringType()) for k in keys]
-                        + list(schemas.SHEET_ROWS.fields[1:]) + [T.StructField("error", T.StringType())])
+                        + list(schemas.SHEET_ROWS.fields[1:]) + [T.StructField("width", T.IntegerType()), T.StructField("error", T.StringType())])
 
 
 def expand_sheets(docs: DataFrame, keys: list[str]) -> DataFrame:
@@ -117,12 +118,12 @@ def project_cells(rows: DataFrame, layout, feed: str, run_ts: datetime,
     names = [name for name, _ in layout]
     failed = F.filter(F.array(*[F.when(err, F.lit(name)) for name, (_, err) in zip(names, exprs)]),
                       lambda x: x.isNotNull())
-    short = F.size("cells") < len(layout)
+    short = F.col("width") < len(layout)
     typed = rows.select("*", *[val.alias(name) for name, (val, _) in zip(names, exprs)],
                         F.when(short, F.array(F.lit("short row"))).otherwise(failed).alias("_errors"))
     good = (typed.filter(F.size("_errors") == 0)
             .select(*names, *LINEAGE, F.lit(run_ts).cast("timestamp").alias("processed_at")))
-    reason = F.when(short, F.concat(F.lit("short row: "), F.size("cells").cast("string"),
+    reason = F.when(short, F.concat(F.lit("short row: "), F.col("width").cast("string"),
                                     F.lit(f" cells, {len(layout)} needed"))) \
         .otherwise(F.concat(F.lit("bad cell: "), F.concat_ws(", ", "_errors")))
     rejects = (typed.filter(F.size("_errors") > 0)
@@ -208,10 +209,9 @@ def parse_credicard(docs: DataFrame, run_ts: datetime) -> tuple[DataFrame, DataF
     is read as ``1.234,56`` while JSON numbers are taken at face value. Invalid JSON, or JSON that is
     not an array of objects, gives no rows.
     """
-    parsed = docs.withColumn("_v", F.try_parse_json(tx.decode_utf8("content")))
-    arr = F.try_variant_get(F.col("_v"), "$", "array<variant>")
-    all_objects = F.forall(arr, lambda e: F.try_variant_get(e, "$", "map<string,variant>").isNotNull())
-    objects = (parsed.select(*KEY_COLUMNS, F.explode(F.when(all_objects, arr)).alias("e")))
+    texts = docs.select(*[F.col(k).cast("string") for k in KEY_COLUMNS], tx.decode_utf8("content").alias("text"))
+    elements = texts.mapInArrow(exports.json_objects, ", ".join(f"{k} string" for k in KEY_COLUMNS) + ", element string")
+    objects = elements.withColumn("e", F.try_parse_json("element")).filter("e is not null")
     e = F.col("e")
     k = {str(i): _json_key(e, str(i)) for i in range(12)}
 
@@ -244,15 +244,6 @@ def parse_credicard(docs: DataFrame, run_ts: datetime) -> tuple[DataFrame, DataF
 # Acquirer CSV exports
 # --------------------------------------------------------------------------------------------
 
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
-
-
-def _unquote(f: Column) -> Column:
-    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    body = F.substring(f, F.lit(2), F.length(f) - 2)
-    return F.when(quoted, F.replace(body, F.lit('""'), F.lit('"'))).otherwise(f)
-
-
 def parse_platco(docs: DataFrame, run_ts: datetime) -> tuple[DataFrame, DataFrame]:
     """One row per card transaction record of a Latin-1 CSV export.
 
@@ -260,16 +251,12 @@ def parse_platco(docs: DataFrame, run_ts: datetime) -> tuple[DataFrame, DataFram
     records with a blank first field. A record with fewer than four fields, or an invalid date,
     is a row reject. Missing later fields are null; present but empty ones stay ``""``.
     """
-    text_ = F.regexp_replace(tx.decode_latin1("content"), r"\r?\n$", "")
-    lines = docs.select(*KEY_COLUMNS, F.posexplode(F.split(text_, r"\r?\n")).alias("rec_no", "line"))
-    fields = F.transform(F.regexp_extract_all(F.col("line"), F.lit(_CSV_FIELD), 1), _unquote)
-    recs = (lines.withColumn("f", F.when(F.col("line") == "", F.array().cast("array<string>")).otherwise(fields))
-            .filter(F.col("rec_no") >= 4))
+    texts = docs.select(*[F.col(k).cast("string") for k in KEY_COLUMNS], tx.decode_latin1("content").alias("text"))
+    recs = texts.mapInArrow(exports.csv_records, ", ".join(f"{k} string" for k in KEY_COLUMNS)
+                            + ", rec_no int, f array<string>, is_last boolean").filter("rec_no >= 4")
     non_blank = F.size("f") > 0
-    per_file = Window.partitionBy("source")
-    last_non_blank = F.max(F.when(non_blank, F.col("rec_no"))).over(per_file)
     first = F.get(F.col("f"), F.lit(0))
-    is_footer = (F.col("rec_no") == last_non_blank) & F.lower(tx.ustrip(first)).startswith("totales")
+    is_footer = F.col("is_last") & F.lower(tx.ustrip(first)).startswith("totales")
     data = (recs.withColumn("_footer", is_footer)
             .filter(~F.col("_footer") & non_blank & (tx.ustrip(first) != "")))
 

@@ -40,15 +40,12 @@ def scan_lake_by_label_date(spark: SparkSession, root: str, label: str | None =
 
 
 def balance(df: DataFrame) -> DataFrame:
-    """Spread per-file parsing over the cluster when the input arrives in too few partitions.
+    """Deal files out evenly before they are parsed.
 
-    Parsing is CPU-bound per file, so a listing that fits one split (a small lake, or one day of
-    one label) is redistributed; a large lake already arrives in many splits and is left alone.
+    Parsing costs far more than moving the bytes, and files of one kind often lie together in the listing.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(partitions, df.sparkSession.sparkContext.defaultParallelism))
 
 
 def feed_documents(spark: SparkSession, root: str, code: str) -> DataFrame:

@@ -18,6 +18,8 @@ from tillstream.plans import analytics
 from tillstream.sources import lake
 
 INGEST_FEED = "ingest"
+#: Ledger feed of jobs that read alerts only, so that a later ingest still lands the attachments.
+ALERT_FEED = "alerts"
 
 
 def site_labels(spark: SparkSession, root: str, wanted: list[str] | None = None) -> list[str]:
@@ -76,6 +78,12 @@ def pending_messages(spark: SparkSession, root: str, feeds: list[str] | None = N
                                  feeds, site_labels(spark, root, wanted))
 
 
+def pending_alerts(spark: SparkSession, root: str, extra_ledger: DataFrame, msgs: DataFrame) -> DataFrame:
+    """Messages of a micro-batch whose alerts neither an ingest nor an alert job has read."""
+    read = extra_ledger.filter(F.col("feed") == ALERT_FEED).select("source", F.lit(INGEST_FEED).alias("feed"))
+    return pending_messages(spark, root, [INGEST_FEED], None, extra_ledger.select("source", "feed").union(read), msgs)
+
+
 def message_bodies_text(spark: SparkSession, root: str) -> DataFrame:
     """One readable body per distinct message (plain text, else HTML as text)."""
     msgs = messages(spark, root)

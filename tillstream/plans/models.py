@@ -71,19 +71,22 @@ def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------------------------
 
 def sales_forecast_by_site(spark: SparkSession, root: str, horizon_days: int = 14,
-                           history_weeks: int = 8) -> DataFrame:
-    """Seasonal-naive forecast: each future day gets the site's mean total on that weekday over the
-    last ``history_weeks`` weeks of its history (days without sales count as 0)."""
+                           half_life_weeks: int = 8) -> DataFrame:
+    """Each future day gets the site's weighted mean total on that weekday over its whole history.
+
+    A day's weight halves every ``half_life_weeks`` weeks; days without sales count as 0."""
     daily = analytics.site_daily_sales(spark, root).select("etiqueta", "fecha_documento",
                                                           F.coalesce("total", F.lit(0.0)).alias("total"))
-    last = daily.groupBy("etiqueta").agg(F.max("fecha_documento").alias("last_day"))
-    span = history_weeks * 7
-    calendar = last.select("etiqueta", "last_day", F.explode(F.sequence(F.date_sub("last_day", span - 1), F.col("last_day")))
+    last = daily.groupBy("etiqueta").agg(F.min("fecha_documento").alias("first_day"), F.max("fecha_documento").alias("last_day"))
+    calendar = last.select("etiqueta", "last_day", F.explode(F.sequence("first_day", "last_day"))
                            .alias("fecha_documento"))
+    age = F.date_diff("last_day", "fecha_documento") / (7.0 * half_life_weeks)
+    total, weight = F.coalesce("total", F.lit(0.0)), F.pow(F.lit(0.5), age)
+    mean = F.sum(total * weight) / F.sum(weight)
     hist = (calendar.join(daily, ["etiqueta", "fecha_documento"], "left")
             .groupBy("etiqueta", F.dayofweek("fecha_documento").alias("dow"))
-            .agg(F.avg(F.coalesce("total", F.lit(0.0))).alias("forecast_total"),
-                 F.stddev_samp(F.coalesce("total", F.lit(0.0))).alias("stddev")))
+            .agg(mean.alias("forecast_total"),
+                 F.sqrt(F.greatest(F.lit(0.0), F.sum(total * total * weight) / F.sum(weight) - mean * mean)).alias("stddev")))
     future = last.select("etiqueta", F.explode(F.sequence(F.date_add("last_day", 1),
                                                           F.date_add("last_day", horizon_days))).alias("fecha"))
     return (future.withColumn("dow", F.dayofweek("fecha")).join(hist, ["etiqueta", "dow"])
@@ -116,7 +119,9 @@ def z_report_anomalies(spark: SparkSession, root: str, threshold: float = 3.5) -
     scores = []
     for c in Z_SCORED_AMOUNTS:
         mad = F.col(f"mad_{c}") * 1.4826
-        scores.append(F.when(mad > 0, F.abs(F.col(c) - F.col(f"med_{c}")) / mad).alias(f"score_{c}"))
+        # a printer that always reports the same amount: any other amount stands out, by its relative distance
+        spread = F.when(mad > 0, mad).otherwise(F.greatest(F.lit(0.01), 0.01 * F.abs(F.col(f"med_{c}"))))
+        scores.append((F.abs(F.col(c) - F.col(f"med_{c}")) / spread).alias(f"score_{c}"))
     out = scored.select("etiqueta", "serial_impresora", "fecha_reporte", "id_reporte_z", "filename",
                         *Z_SCORED_AMOUNTS, *scores)
     top = F.greatest(*[F.coalesce(F.col(f"score_{c}"), F.lit(0.0)) for c in Z_SCORED_AMOUNTS])

@@ -115,7 +115,7 @@ class Warehouse:
         if df is None:
             empty_schema = schema or T.StructType([])
             return self.spark.createDataFrame([], empty_schema)
-        runs = F.broadcast(self.committed_runs())
+        runs = self.committed_runs()
         return df.join(runs, "run_id", "left_semi").drop("run_id")
 
     def ledger(self) -> DataFrame:
@@ -123,5 +123,5 @@ class Warehouse:
         df = self._read(LEDGER_TABLE)
         if df is None:
             return self.spark.createDataFrame([], schemas.LEDGER)
-        runs = F.broadcast(self.committed_runs())
+        runs = self.committed_runs()
         return df.join(runs, "run_id", "left_semi").select("source", "feed", "run_id", "marked_at")

@@ -19,11 +19,13 @@ from tillstream.sources import lake
 from tillstream.sources.sinks import Warehouse
 
 
-def _stream(spark: SparkSession, root: str, table: str, max_files: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, root: str, table: str, max_files: int | None = None) -> DataFrame:
     """Table ``<root>/<table>.parquet`` (a file or a folder of part files) read as a file stream."""
     path = f"{root.rstrip('/')}/{table}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -105,10 +107,10 @@ def transfer_alerts_stream(spark: SparkSession, root: str, warehouse: str) -> Da
         if wh.is_committed(run_id):
             return
         msgs = mail.distinct_messages(df)
-        pend = MB.pending_messages(spark, root, [MB.INGEST_FEED], None, wh.ledger(), msgs)
+        pend = MB.pending_alerts(spark, root, wh.ledger(), msgs)
         rows = alerts.parse_transfer_alerts(MB.alert_inputs(spark, root, pend, None, msgs), run_ts)
         wh.write(rows, "zelle_transfers", run_id, schemas.ZELLE_TRANSFERS)
-        wh.commit(run_id, pend.select(F.col("msg_id").alias("source"), F.lit(MB.INGEST_FEED).alias("feed")), run_ts)
+        wh.commit(run_id, pend.select(F.col("msg_id").alias("source"), F.lit(MB.ALERT_FEED).alias("feed")), run_ts)
 
     run_available(_stream(spark, root, "mail_messages"), batch, f"{warehouse}/_checkpoint")
     return wh.table("zelle_transfers", schemas.ZELLE_TRANSFERS)
@@ -129,10 +131,10 @@ def mailbox_to_tables(spark: SparkSession, root: str, warehouse: str) -> None:
             pipelines.sync_feed(spark, root, warehouse, feed, run_ts, None, f"stream-{batch_id}-{feed}", msgs)
         run_id = f"stream-{batch_id}-ingest"
         if not wh.is_committed(run_id):
-            pend = MB.pending_messages(spark, root, [MB.INGEST_FEED], None, wh.ledger(), msgs)
+            pend = MB.pending_alerts(spark, root, wh.ledger(), msgs)
             rows = alerts.parse_transfer_alerts(MB.alert_inputs(spark, root, pend, None, msgs), run_ts)
             wh.write(rows, "zelle_transfers", run_id, schemas.ZELLE_TRANSFERS)
-            wh.commit(run_id, pend.select(F.col("msg_id").alias("source"), F.lit(MB.INGEST_FEED).alias("feed")),
+            wh.commit(run_id, pend.select(F.col("msg_id").alias("source"), F.lit(MB.ALERT_FEED).alias("feed")),
                       run_ts)
 
     run_available(_stream(spark, root, "mail_messages"), batch, f"{warehouse}/_checkpoint")
