@@ -59,7 +59,8 @@ def test_repetition_counts(docs, rows, no_docs):
     assert repetition.repetition_report(no_docs).count() == 0
 
 
-def test_near_copies_match_all_pairs(docs, rows, no_docs):
+def near_groups(rows):
+    """The set of word pairs of each made-up text and the smallest id that it reaches, by comparing all pairs."""
     sets = {}
     for i, text, *_ in rows:
         w = WORD.findall(_lower(text))
@@ -70,11 +71,28 @@ def test_near_copies_match_all_pairs(docs, rows, no_docs):
             if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {i: new if g == old else g for i, g in group.items()}
+    return sets, group
+
+
+def test_near_copies_match_all_pairs(docs, rows, no_docs):
+    sets, group = near_groups(rows)
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_copies.near_copies(docs).collect()}
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
     assert near_copies.near_copies(no_docs).count() == 0
 
 
+def test_near_copies_at_the_threshold(spark):
+    """Many copies of one text, each with about as many changes as a link allows."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    rows = [(i, " ".join(f"x{rng.random()}" if rng.random() < share else w for w in base))
+            for i, share in enumerate(rng.choice([0.02, 0.05, 0.06, 0.07]) for _ in range(250))]
+    sets, group = near_groups(rows)
+    assert 5 < len(set(group.values())) < 200
+    got = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == group
+
+
 def test_passages_match_all_windows(docs, rows, no_docs):
     words = {i: WORD.findall(t or "") for i, t, *_ in rows}
     often = collections.Counter(tuple(w[k:k + 35]) for w in words.values() for k in range(len(w) - 34))

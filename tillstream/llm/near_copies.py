@@ -7,8 +7,10 @@ bands are screened by counting equal low bits, corrected for those that agree by
 rest is confirmed on the full sets. Confirmed links give connected components.
 
 Texts with equal sets count as one from the start, so a group of exact copies adds no pairs. In a
-band bucket every set is compared with a few pivots of the bucket, not with all others, so the pairs
-grow with the number of documents and not with the square of a group's size.
+band bucket every set is first compared with a few pivots of the bucket, which joins nearly all of a
+group without comparing its members with each other. Only the sets that then still lie outside the
+bucket's largest component meet all others of the bucket. That join tests low bits and full sets as it
+goes and puts out links alone, never the pairs that it has compared.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm import arrays
@@ -90,33 +92,49 @@ LOW = [f"low{i}" for i in range(KEPT_BITS * WORDS)]
 _SKETCH = "doc_id long, set_id long, n_shingles long, bands array<long>, " + ", ".join(f"{c} long" for c in LOW)
 
 
-def _candidates(sketch: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of set ids: each member of a band bucket with the pivots of the bucket."""
+def _buckets(sketch: DataFrame) -> DataFrame:
+    """Members of the band buckets that hold two or more different sets, with the bucket's pivots."""
     banded = sketch.filter("set_id is not null").select("set_id", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(*[
         F.min(F.col("set_id").bitwiseXOR(F.lit(mask))).bitwiseXOR(F.lit(mask)).alias(f"pivot{i}")
         for i, mask in enumerate(PIVOTS)]).filter("pivot0 != pivot1")
-    met = banded.join(buckets, "band").withColumn("pivot", F.explode(F.array_distinct(
+    return banded.join(buckets, "band")
+
+
+def _candidates(buckets: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of set ids: each member of a band bucket with the pivots of the bucket."""
+    met = buckets.withColumn("pivot", F.explode(F.array_distinct(
         F.array(*[f"pivot{i}" for i in range(len(PIVOTS))])))).filter("pivot != set_id")
     return met.select(F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")).distinct()
 
 
-def _screened(pairs: DataFrame, sketch: DataFrame, similarity: float) -> DataFrame:
-    """Keep the pairs whose low bits agree often enough, with the estimated similarity."""
-    low = sketch.filter("set_id is not null").groupBy("set_id").agg(*[F.max(c).alias(c) for c in LOW])
-    sides = [low.select(F.col("set_id").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in LOW]) for side in "ab"]
+def _low_bits(sketch: DataFrame) -> DataFrame:
+    return sketch.filter("set_id is not null").groupBy("set_id").agg(*[F.max(c).alias(c) for c in LOW])
+
+
+def _side(sets: DataFrame, side: str) -> DataFrame:
+    """``sets`` with ``set_id`` named ``side`` and every low-bit column prefixed with it."""
+    return sets.withColumnsRenamed({"set_id": side} | {c: f"{side}_{c}" for c in LOW})
+
+
+def _estimate() -> Column:
+    """Similarity of sides ``a`` and ``b`` by equal low bits, less those that agree by chance."""
     differ = " + ".join(
         "bit_count(" + " | ".join(f"(a_{c} ^ b_{c})" for c in LOW[word::WORDS]) + ")" for word in range(WORDS))
     chance = 0.5 ** KEPT_BITS
-    return (pairs.join(sides[0], "a").join(sides[1], "b")
-            .select("a", "b", ((1 - F.expr(differ) / PERMUTATIONS - chance) / (1 - chance)).alias("estimate"))
+    return (1 - F.expr(differ) / PERMUTATIONS - chance) / (1 - chance)
+
+
+def _screened(pairs: DataFrame, sketch: DataFrame, similarity: float) -> DataFrame:
+    """Keep the pairs whose low bits agree often enough, with the estimated similarity."""
+    low = _low_bits(sketch)
+    return (pairs.join(_side(low, "a"), "a").join(_side(low, "b"), "b").select("a", "b", _estimate().alias("estimate"))
             .filter(F.col("estimate") >= similarity - SCREEN_SLACK))
 
 
-def _full_sets(docs: DataFrame, sketch: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The shingles of every set that occurs in ``pairs``, from one document of each set."""
+def _full_sets(docs: DataFrame, sketch: DataFrame, named: DataFrame) -> DataFrame:
+    """The shingles of every ``set_id`` in ``named``, from one document of each set."""
     heads = sketch.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    named = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     wanted = KeyFilter(heads.join(named, "set_id", "left_semi"), "doc_id")
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,12 +152,53 @@ def _full_sets(docs: DataFrame, sketch: DataFrame, pairs: DataFrame) -> DataFram
     return docs.mapInArrow(expand, "set_id long, shingles array<long>").join(named, "set_id", "left_semi")
 
 
+def _similar(percent: int) -> Column:
+    """Whether the full sets ``of_a`` and ``of_b`` share ``percent`` of their union."""
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    return (100 + percent) * common >= percent * (F.size("of_a") + F.size("of_b"))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets share ``percent`` of their union."""
     a = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
     b = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
-    both = pairs.select("a", "b").join(a, "a").join(b, "b").withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
-    return both.filter(100 * F.col("common") >= percent * (F.size("of_a") + F.size("of_b") - F.col("common"))).select("a", "b").distinct()
+    return pairs.select("a", "b").join(a, "a").join(b, "b").filter(_similar(percent)).select("a", "b").distinct()
+
+
+def _left_apart(docs: DataFrame, buckets: DataFrame, sketch: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Links between sets that share a bucket but lie in different components.
+
+    Every set outside the largest component of its bucket is compared with all sets of the bucket: first
+    by low bits, which tells the sets that may have a partner at all, then those by their full sets.
+    """
+    members = (buckets.select("band", "set_id").distinct()
+               .join(found.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
+               .select("band", "set_id", F.coalesce("component", "set_id").alias("group")))
+    largest = (members.groupBy("band", "group").agg(F.count("*").alias("n")).groupBy("band")
+               .agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups"))
+               .filter("groups > 1").drop("groups"))
+    mixed = stored(members.join(largest, "band").join(_low_bits(sketch), "set_id"), "near-copies")
+
+    def sides(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+        a = _side(sets.filter("group != largest").drop("largest"), "a")
+        return a.withColumnsRenamed({"band": "a_band", "group": "a_group"}), _side(sets, "b")
+
+    may_link = ((F.col("a_band") == F.col("band")) & (F.col("a_group") != F.col("group"))
+                & (_estimate() >= percent / 100 - SCREEN_SLACK))
+    a, b = sides(mixed)
+    hopeful = stored(a.join(b, may_link, "left_semi").select("a_band", "a").union(b.join(a, may_link, "left_semi").select("band", "b"))
+                     .toDF("band", "set_id").distinct(), "near-copies")
+    sets = stored(_full_sets(docs, sketch, hopeful.select("set_id").distinct()).distinct(), "near-copies")
+    a, b = sides(stored(mixed.join(hopeful, ["band", "set_id"]).join(sets, "set_id"), "near-copies"))
+    links = a.withColumnRenamed("shingles", "of_a").join(b.withColumnRenamed("shingles", "of_b"), may_link & _similar(percent))
+    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
+    """Components ``found`` so far, merged where ``links`` connect them."""
+    if links.isEmpty():
+        return found
+    return stored(components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links)), "near-copies")
 
 
 def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -153,8 +212,10 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     docs = text_column(docs)
     sketch = stored(docs.mapInArrow(_sketch, _SKETCH), "near-copies")
-    pairs = stored(_screened(_candidates(sketch), sketch, percent / 100), "near-copies")
-    sets = stored(_full_sets(docs, sketch, pairs), "near-copies")
+    buckets = stored(_buckets(sketch), "near-copies")
+    pairs = stored(_screened(_candidates(buckets), sketch, percent / 100), "near-copies")
+    named = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    sets = stored(_full_sets(docs, sketch, named), "near-copies")
 
     # first the closest candidate of every set; most groups are whole after that
     ways = pairs.union(pairs.select("b", "a", "estimate")).toDF("a", "b", "estimate")
@@ -166,9 +227,9 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     of = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}"))
     apart = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").filter(
         F.coalesce("in_a", "a") != F.coalesce("in_b", "b"))
-    more = stored(_confirmed(apart, sets, percent), "near-copies")
-    if not more.isEmpty():
-        found = stored(components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)), "near-copies")
+    found = _joined(found, stored(_confirmed(apart, sets, percent), "near-copies"))
+    # then the sets that no pivot of their buckets brought together
+    found = _joined(found, stored(_left_apart(docs, buckets, sketch, found, percent), "near-copies"))
 
     placed = sketch.select("doc_id", "set_id", "n_shingles").join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
     group = F.coalesce("component", "set_id")
