@@ -8,6 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from tillstream import schemas
 from tillstream.plans import analytics, lake, pipelines
 from tillstream.sources.sinks import Warehouse
 
@@ -110,3 +111,15 @@ def test_uncommitted_run_is_invisible(spark, scratch):
     rows = spark.createDataFrame([("1",)], "num_documento string")
     wh.write(rows, "invoices", "crashed")
     assert wh.table("invoices").count() == 0
+
+
+def test_landed_attachments_are_loaded_once(spark, sf001, scratch):
+    warehouse = f"{scratch}/wh"
+    assert pipelines.ingest_mailbox(spark, sf001, warehouse, RUN).first().uploaded > 0
+    landed = spark.read.parquet(f"{warehouse}/lake_landed/*").select(F.col("path").alias("filename"))
+    loaded = {r.target_table: r.loaded for r in pipelines.process_lake(spark, sf001, warehouse, RUN, feeds=["FACT"]).collect()}
+    rows = Warehouse(spark, warehouse).table("invoices", schemas.INVOICES)
+    assert rows.count() == loaded["invoices"] > 0
+    assert rows.join(landed, "filename", "left_semi").count() > 0
+    again = pipelines.process_lake(spark, sf001, warehouse, RUN, feeds=["FACT"]).collect()
+    assert [r.loaded for r in again] == [0]

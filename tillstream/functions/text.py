@@ -17,12 +17,6 @@ from pyspark.sql import functions as F
 
 # Flags for single-line, case-sensitive document patterns and their multi-line variant.
 FLAGS = "(?dU)"
-FLAGS_M = "(?dmU)"
-FLAGS_MI = "(?dmiU)"
-FLAGS_I = "(?diU)"
-
-# Pattern of an amount as printed on tickets ("1.234,56", "-0,50").
-VE_AMOUNT = r"([\-\d.,]+)"
 
 
 def col_(c) -> Column:
@@ -46,28 +40,6 @@ def ustrip(c) -> Column:
     return F.regexp_replace(col_(c), r"(?U)^\s+|\s+$", "")
 
 
-def blank_to_null(c) -> Column:
-    c = col_(c)
-    return F.when(F.regexp_like(c, F.lit(r"(?U)^\s*$")), F.lit(None).cast("string")).otherwise(c)
-
-
-def extract(text, pattern: str, group: int = 1) -> Column:
-    """First match of ``pattern`` (group ``group``), stripped; null when there is no match.
-
-    ``regexp_extract`` gives ``""`` both for no match and for an empty group, so the match is tested
-    first with ``regexp_like``.
-    """
-    t = col_(text)
-    value = ustrip(F.regexp_extract(t, pattern, group))
-    return F.when(F.regexp_like(t, F.lit(pattern)), value)
-
-
-def extract_nonempty(text, pattern: str, group: int = 1) -> Column:
-    """As :func:`extract`, and an empty stripped value becomes null."""
-    v = extract(text, pattern, group)
-    return F.when(v != "", v)
-
-
 _VE_NUMBER = r"^-?(\d+\.?\d*|\.\d+)$"
 _US_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
@@ -89,16 +61,6 @@ def us_amount(raw) -> Column:
     return F.when(F.regexp_like(s, F.lit(_US_NUMBER)), s.cast("double"))
 
 
-def ve_field(text, label_pattern: str, flags: str = FLAGS) -> Column:
-    """Amount following ``label_pattern``, then whitespace, ``Bs`` and optional whitespace."""
-    return ve_amount(extract(text, flags + label_pattern + r"\s+Bs\s*" + VE_AMOUNT))
-
-
-def parse_date(c, fmt: str) -> Column:
-    """``try_to_date`` after stripping; null when the text is not a valid date in ``fmt``."""
-    return F.try_to_date(ustrip(col_(c)), F.lit(fmt))
-
-
 def dmy_dash_date(c) -> Column:
     """``dd-mm-yyyy`` text (two-digit day and month, four-digit year) to a date; invalid is null."""
     s = ustrip(col_(c))

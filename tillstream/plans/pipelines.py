@@ -75,6 +75,9 @@ def process_lake(spark: SparkSession, root: str, warehouse: str, run_ts: datetim
     if wh.is_committed(run_id):
         return spark.createDataFrame([], REPORT_SCHEMA)
     listing = files if files is not None else lake.lake_listing(spark, root)
+    # attachments that an ingest into this warehouse has landed are part of the lake
+    listing = listing.select(*lake.LISTING_COLUMNS).unionByName(
+        wh.table("lake_landed", schemas.LANDED).select(*lake.LISTING_COLUMNS))
     classified = routing.classify_files(lake.scan_lake(listing, label, date)).filter(F.col("feed").isNotNull())
     codes = routing.resolve_feeds(feeds)
     classified = classified.filter(F.col("feed").isin(codes))
@@ -317,13 +320,11 @@ def sync_feed(spark: SparkSession, root: str, warehouse: str, feed: str, run_ts:
         F.lit(feed).alias("feed"), "source", F.lit("file").alias("level"),
         F.lit(None).cast("bigint").alias("row_no"), F.lit("missing blob").alias("reason"))
     parsed = wh.write(good, table, run_id, schemas.FEED_BY_CODE[code].schema)
-    n_rejects = wh.write(rejects.unionByName(missing), f"{REJECTS_TABLE}/{feed}", run_id, schemas.REJECTS)
+    wh.write(rejects.unionByName(missing), f"{REJECTS_TABLE}/{feed}", run_id, schemas.REJECTS)
     file_rejects = rejects.filter(F.col("level") == "file").count() + missing.count()
     n_messages = wh.commit(run_id, docs.select(F.col("msg_id").alias("source"), F.lit(feed).alias("feed")), run_ts)
-    appended = wh.table(table, schemas.FEED_BY_CODE[code].schema)
     this_run = spark.read.parquet(wh.path(table, run_id)) if parsed else spark.createDataFrame(
         [], schemas.FEED_BY_CODE[code].schema)
-    del appended, n_rejects
     return this_run, (n_messages, parsed, file_rejects)
 
 
