@@ -131,6 +131,64 @@ def z_vs_invoice_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                        (F.col("z_total_venta") - F.col("invoice_total")).alias("difference"))
 
 
+def sales_book(spark: SparkSession, root: str) -> DataFrame:
+    """Fiscal sales book: invoice range, exempt sales, taxable bases and taxes per printer and day.
+
+    Amounts come from the day's Z reports: sales plus debit notes less credit notes, whatever sign the
+    printer gives the latter. The invoice range is null on days without invoices.
+    """
+    def net(sales: str, debit: str, credit: str) -> F.Column:
+        amount = lambda name: F.coalesce(name, F.lit(0.0))
+        return F.sum(amount(sales) + amount(debit) - F.abs(amount(credit)))
+
+    def by_rate(column: str) -> F.Column:
+        return net(f"ventas_{column}", f"nd_{column}", f"nc_{column}")
+
+    keys = ["etiqueta", "serial_impresora", "fecha_reporte"]
+    book = (z_reports(spark, root).filter(F.col("serial_impresora").isNotNull()).groupBy(*keys)
+            .agg(F.count("*").alias("z_reports"), by_rate("exento").alias("exempt"),
+                 by_rate("bi_g16").alias("base_16"), by_rate("iva_g16").alias("vat_16"),
+                 by_rate("bi_r8").alias("base_8"), by_rate("iva_r8").alias("vat_8"),
+                 by_rate("bi_a31").alias("base_31"), by_rate("iva_a31").alias("vat_31"),
+                 net("igtf_venta", "igtf_nota_debito", "igtf_nota_credito").alias("igtf"),
+                 net("total_venta", "total_nota_debito", "total_nota_credito").alias("total")))
+    # reprinted invoices leave the range as it is, so they need not be removed first
+    number = F.col("num_documento").try_cast("bigint")
+    ranges = (L.lake_invoices(spark, root).filter(F.col("serial_impresora").isNotNull())
+              .groupBy("etiqueta", "serial_impresora", F.col("fecha_documento").alias("fecha_reporte"))
+              .agg(F.min(number).alias("first_invoice"), F.max(number).alias("last_invoice")))
+    return book.join(ranges, keys, "left").select(
+        *keys, "z_reports", "first_invoice", "last_invoice", "exempt", "base_16", "vat_16", "base_8", "vat_8",
+        "base_31", "vat_31", "igtf", "total")
+
+
+def amount_checks(inv: DataFrame) -> DataFrame:
+    """Failed checks of invoices: VAT against 16 % of its base, total against payments less change.
+
+    Amounts are compared as exact decimals; up to 0.01 apart is a rounding matter. A check that lacks
+    an amount is left out, but for the change, which counts as 0.
+    """
+    exact = lambda c: c.cast("decimal(20,4)")
+    paid = F.aggregate("medios_pago", F.lit(0).cast("decimal(24,4)"),
+                       lambda total, tender: (total + exact(tender["monto"])).cast("decimal(24,4)"))
+    checks = F.array(
+        F.struct(F.lit("iva").alias("check"), exact(F.col("iva_16")).alias("stated"),
+                 (exact(F.col("base_imponible_16")) * F.lit(0.16).cast("decimal(2,2)")).cast("decimal(26,6)").alias("computed")),
+        F.struct(F.lit("pago").alias("check"), exact(F.col("total")).alias("stated"),
+                 F.when(F.size("medios_pago") > 0, paid - F.coalesce(exact(F.col("cambio")), F.lit(0)))
+                 .cast("decimal(26,6)").alias("computed")))
+    difference = F.col("c.stated") - F.col("c.computed")
+    return (inv.withColumn("c", F.explode(checks)).filter(F.abs(difference) > F.lit("0.01").cast("decimal(3,2)"))
+            .select("etiqueta", "serial_impresora", "num_documento", "fecha_documento", "c.check",
+                    F.col("c.stated").cast("double").alias("stated"), F.col("c.computed").cast("double").alias("computed"),
+                    difference.cast("double").alias("difference")))
+
+
+def invoice_amount_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices whose printed amounts contradict each other, one row per failed check."""
+    return amount_checks(invoices(spark, root))
+
+
 def missing_z_days(spark: SparkSession, root: str) -> DataFrame:
     """Printer days with invoices but no Z report of that date."""
     inv = (invoices(spark, root).filter(F.col("serial_impresora").isNotNull())

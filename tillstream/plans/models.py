@@ -24,12 +24,13 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node, component`` where ``component`` is the smallest node id of its component.
 
     Min-label propagation with pointer jumping: each round a node takes the smallest label among
-    itself and its neighbours, then the label of its label. Rounds run until no label changes; each
-    round's labels are checkpointed so the plan never grows with the number of rounds.
+    itself and its neighbours, then the label of its label. Rounds run until no label changes. The edges
+    are checkpointed once and the labels in each round, so no round repeats earlier work.
     """
     spark = edges.sparkSession
     spark.sparkContext.setCheckpointDir(session.checkpoint_root(spark) + "/tillstream/components")
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    both = (edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            .distinct().checkpoint())
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
     while True:
         via_edges = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")

@@ -59,6 +59,52 @@ balance = L.balance
 # Lake to tables
 # --------------------------------------------------------------------------------------------
 
+def _pending_files(classified: DataFrame, done: DataFrame) -> DataFrame:
+    """``path, feed, skipped`` of classified files; ``done`` holds the ``path, feed`` of earlier loads."""
+    loaded = done.select("path", "feed").distinct().withColumn("skipped", F.lit(True))
+    return (classified.select("path", "feed").join(loaded, ["path", "feed"], "left")
+            .withColumn("skipped", F.coalesce("skipped", F.lit(False))))
+
+
+def _load_files(wh: Warehouse, pending: DataFrame, contents: DataFrame, codes: list[str], run_id: str,
+                run_ts: datetime) -> dict[str, tuple[int, int]]:
+    """Parse the ``pending`` files (``path, feed``) of feeds ``codes`` and append their rows.
+
+    ``contents`` holds the bytes of those files. They are read once and staged by feed; the ledger is
+    written last, once for the run, without the files that were rejected as a whole, so these are
+    tried again. Returns the appended rows and rejected files per feed.
+    """
+    staged = wh.path("_staging_files", run_id)
+    if codes:
+        docs = routing.classify_files(lake.as_documents(contents)).withColumn("source", F.col("path"))
+        balance(docs).write.partitionBy("feed").mode("overwrite").parquet(staged)
+
+    counts = {}
+    for code in codes:
+        feed = schemas.FEED_BY_CODE[code]
+        docs = wh.spark.read.parquet(f"{staged}/feed={code}")
+        good, rejects = staged_parse(wh, docs, code, run_id, run_ts, code)
+        records, rejected_files = wh.write(good, feed.table, run_id, feed.schema), 0
+        if code not in ("FACT", "NC", "REPZ"):
+            if wh.write(rejects, f"{REJECTS_TABLE}/{code}", run_id, schemas.REJECTS):
+                rejected_files = _rejected_files(wh, [code], run_id).count()
+        counts[code] = (records, rejected_files)
+    loaded = pending.select("path", "feed").join(_rejected_files(wh, codes, run_id), ["path", "feed"], "left_anti")
+    wh.commit(run_id, loaded.withColumnRenamed("path", "source"), run_ts)
+    if codes:
+        wh.discard("_staging_files", run_id)
+    return counts
+
+
+def _rejected_files(wh: Warehouse, codes: list[str], run_id: str) -> DataFrame:
+    """``path, feed`` of the files that a run rejected as a whole."""
+    out = wh.spark.createDataFrame([], "path string, feed string")
+    for code in codes:
+        rows = wh.table_run(f"{REJECTS_TABLE}/{code}", run_id, schemas.REJECTS).filter(F.col("level") == "file")
+        out = out.unionByName(rows.select(F.col("source").alias("path"), F.lit(code).alias("feed")))
+    return out.distinct()
+
+
 def process_lake(spark: SparkSession, root: str, warehouse: str, run_ts: datetime | None = None,
                  label: str | None = None, date: str | None = None,
                  feeds: list[str] | None = None, files: DataFrame | None = None,
@@ -66,8 +112,9 @@ def process_lake(spark: SparkSession, root: str, warehouse: str, run_ts: datetim
     """Load every classified, not yet loaded lake file into its table and report per table.
 
     A file is skipped when the warehouse ledger, or with ``use_input_ledger`` the input ledger
-    (``load_ledger`` under ``root``), holds its path with its feed code. Whole-file rejects (unreadable workbooks) are listed in the
-    run's rejects and left out of the ledger, so they are retried.
+    (``load_ledger`` under ``root``), holds its path with its feed code. What to load is decided on
+    paths alone. Whole-file rejects (unreadable workbooks) are listed in the run's rejects and left
+    out of the ledger, so they are retried.
     """
     run_ts = run_ts or session.utc_now()
     run_id = run_id or session.new_run_id(run_ts)
@@ -78,48 +125,62 @@ def process_lake(spark: SparkSession, root: str, warehouse: str, run_ts: datetim
     # attachments that an ingest into this warehouse has landed are part of the lake
     listing = listing.select(*lake.LISTING_COLUMNS).unionByName(
         wh.table("lake_landed", schemas.LANDED).select(*lake.LISTING_COLUMNS))
-    classified = routing.classify_files(lake.scan_lake(listing, label, date)).filter(F.col("feed").isNotNull())
     codes = routing.resolve_feeds(feeds)
-    classified = classified.filter(F.col("feed").isin(codes))
+    classified = routing.classify_files(lake.scan_lake(listing, label, date)).filter(F.col("feed").isin(codes))
     done = wh.ledger().select(F.col("source").alias("path"), "feed")
     if use_input_ledger:
         done = done.unionByName(lake.read_table(spark, root, "load_ledger").select(F.col("source").alias("path"), "feed"))
-    done = done.distinct()
-    flagged = classified.join(done.withColumn("_loaded", F.lit(True)), ["path", "feed"], "left")
-    counts = {r["feed"]: (r["todo"], r["skipped"]) for r in
-              flagged.groupBy("feed").agg(F.count_if(F.col("_loaded").isNull()).alias("todo"),
-                                          F.count_if(F.col("_loaded").isNotNull()).alias("skipped")).collect()}
-    todo = flagged.filter(F.col("_loaded").isNull()).drop("_loaded")
-
-    report, rejected_paths = [], []
-    for feed in schemas.FEEDS:
-        if feed.code not in codes:
-            continue
-        n_todo, n_skipped = counts.get(feed.code, (0, 0))
-        records = rejected_files = 0
-        if n_todo:
-            docs = balance(lake.as_documents(todo.filter(F.col("feed") == feed.code)
-                                             .drop("basename", "etiqueta", "file_date")))
-            docs = docs.withColumn("source", F.col("path"))
-            good, rejects = staged_parse(wh, docs, feed.code, run_id, run_ts, feed.code)
-            records = wh.write(good, feed.table, run_id, feed.schema)
-            if feed.code not in ("FACT", "NC", "REPZ"):
-                table = f"{REJECTS_TABLE}/{feed.code}"
-                if wh.write(rejects, table, run_id, schemas.REJECTS):
-                    files_out = (wh.table_run(table, run_id, schemas.REJECTS).filter(F.col("level") == "file")
-                                 .select(F.col("source").alias("path"), F.lit(feed.code).alias("feed")).distinct())
-                    rejected_files = files_out.count()
-                    rejected_paths.append(files_out)
+    flagged = _pending_files(classified, done)
+    found = {r["feed"]: (r["todo"], r["skipped"]) for r in
+             flagged.groupBy("feed").agg(F.count_if(~F.col("skipped")).alias("todo"),
+                                         F.count_if("skipped").alias("skipped")).collect()}
+    pending = flagged.filter(~F.col("skipped"))
+    counts = _load_files(wh, pending, listing.join(pending.select("path"), "path", "left_semi"),
+                         [c for c in codes if found.get(c, (0, 0))[0]], run_id, run_ts)
+
+    report = []
+    for feed in (f for f in schemas.FEEDS if f.code in codes):
+        n_todo, n_skipped = found.get(feed.code, (0, 0))
+        records, rejected_files = counts.get(feed.code, (0, 0))
         report.append((feed.table, n_todo - rejected_files, n_skipped, rejected_files, records, records))
-    # One ledger write for the run: every parsed file except whole-file rejects, which are retried.
-    loaded = todo.select(F.col("path").alias("source"), "feed")
-    for part in rejected_paths:
-        loaded = loaded.join(part.withColumnRenamed("path", "source"), ["source", "feed"], "left_anti")
-    wh.commit(run_id, loaded, run_ts)
     status = "OK" if all(r[3] == 0 for r in report) else "PARCIAL"
     return spark.createDataFrame([r + (status,) for r in report], REPORT_SCHEMA)
 
 
+def load_lake_folder(spark: SparkSession, directory: str, ledger: DataFrame, warehouse: str,
+                     run_ts: datetime | None = None, run_id: str | None = None) -> DataFrame:
+    """Load a lake that lies as files below ``directory`` and report the outcome of every file.
+
+    Works as :func:`process_lake`; ``ledger`` (``source, feed``) names files loaded before, beside the
+    warehouse's own ledger. Returns ``path`` (below the folder), ``feed``, ``outcome`` (``unmatched``,
+    ``skipped``, ``rejected`` or ``loaded``) and ``records``, the rows appended from the file.
+    """
+    run_ts = run_ts or session.utc_now()
+    run_id = run_id or session.new_run_id(run_ts)
+    wh = Warehouse(spark, warehouse)
+    done = wh.ledger().select("source", "feed").unionByName(ledger.select("source", "feed"))
+    named = routing.classify_files(lake.with_path_parts(lake.list_lake_directory(spark, directory)))
+    # written down, so that the report speaks of the files and the ledger as they were before the load
+    wh.write(_pending_files(named, done.withColumnRenamed("source", "path")), "_folder_files", run_id)
+    flagged = wh.table_run("_folder_files", run_id, schemas.parse_schema("path string, feed string, skipped boolean"))
+    pending = flagged.filter("feed is not null and not skipped")
+    codes = [r["feed"] for r in pending.select("feed").distinct().collect()]
+    if not wh.is_committed(run_id):
+        _load_files(wh, pending, lake.read_lake_files(pending, directory), codes, run_id, run_ts)
+
+    records = spark.createDataFrame([], "path string, records bigint")
+    for code in codes:
+        feed = schemas.FEED_BY_CODE[code]
+        records = records.unionByName(wh.table_run(feed.table, run_id, feed.schema).groupBy(F.col("filename").alias("path"))
+                                      .agg(F.count("*").alias("records")))
+    outcome = (F.when(F.col("feed").isNull(), "unmatched").when(F.col("skipped"), "skipped")
+               .when(F.col("rejected"), "rejected").otherwise("loaded"))
+    rejected = _rejected_files(wh, codes, run_id).select("path", F.lit(True).alias("rejected"))
+    return (flagged.join(rejected, "path", "left").join(records, "path", "left").withColumn("outcome", outcome)
+            .select("path", "feed", "outcome", F.when(F.col("outcome") == "loaded", F.coalesce("records", F.lit(0)))
+                    .otherwise(0).cast("bigint").alias("records")))
+
+
 def run_rejects(spark: SparkSession, warehouse: str) -> DataFrame:
     """Rejected files and rows of every committed lake run in ``warehouse``."""
     wh = Warehouse(spark, warehouse)
@@ -240,6 +301,8 @@ def ingest_mailbox(spark: SparkSession, root: str, warehouse: str, run_ts: datet
     run_ts = run_ts or session.utc_now()
     run_id = run_id or session.new_run_id(run_ts)
     wh = Warehouse(spark, warehouse)
+    if wh.is_committed(run_id):
+        return spark.createDataFrame([(0,) * 6], INGEST_REPORT)
     own_ledger = wh.ledger()
     landed = wh.table("lake_landed", schemas.LANDED)
     plan = landing_plan(spark, root, run_ts, wanted, own_ledger, landed)
@@ -271,27 +334,54 @@ def ingest_mailbox(spark: SparkSession, root: str, warehouse: str, run_ts: datet
     return spark.createDataFrame([row], INGEST_REPORT)
 
 
+DAILY_REPORT = ("target_table string, landed bigint, files bigint, skipped bigint, rejected_files bigint, "
+                "records bigint, loaded bigint, status string")
+
+
+def ingest_and_load(spark: SparkSession, root: str, warehouse: str, run_ts: datetime | None = None,
+                    wanted: list[str] | None = None, run_id: str | None = None) -> DataFrame:
+    """The daily run: land new attachments, load every new lake file, and report per table.
+
+    ``landed`` counts the attachments landed now whose names belong to the table's feed; transfers
+    from alert messages have a row of their own. A rerun finds nothing new, and a run that stopped
+    half-way goes on under its old ``run_id``.
+    """
+    run_ts = run_ts or session.utc_now()
+    run_id = run_id or session.new_run_id(run_ts)
+    wh = Warehouse(spark, warehouse)
+    transfers = ingest_mailbox(spark, root, warehouse, run_ts, wanted, f"{run_id}-ingest").first()["alerts_loaded"]
+    arrived = routing.classify_files(lake.with_path_parts(
+        wh.table_run("lake_landed", f"{run_id}-ingest", schemas.LANDED).select("path")))
+    landed = {r["feed"]: r["count"] for r in arrived.groupBy("feed").count().collect()}
+    rows = [(r["target_table"], landed.get(code, 0), *r[1:]) for code, r in
+            zip([f.code for f in schemas.FEEDS],
+                process_lake(spark, root, warehouse, run_ts, run_id=f"{run_id}-load").collect())]
+    if rows:
+        rows.append(("zelle_transfers", 0, 0, 0, 0, transfers, transfers, rows[0][-1]))
+    return spark.createDataFrame(rows, DAILY_REPORT)
+
+
 # --------------------------------------------------------------------------------------------
 # Mailbox straight to tables
 # --------------------------------------------------------------------------------------------
 
-def mail_documents(spark: SparkSession, root: str, feed: str, run_ts: datetime,
+def mail_documents(spark: SparkSession, root: str, feeds: list[str], run_ts: datetime,
                    wanted: list[str] | None = None, extra_ledger: DataFrame | None = None,
                    msgs: DataFrame | None = None) -> DataFrame:
-    """Attachments routed to a mail feed from its pending messages, shaped as parser input.
+    """Attachments routed to mail feeds from their pending messages, shaped as parser input.
 
-    ``filename`` is the lake path the attachment would land at, so lineage matches across the lake
-    and mail paths; ``content`` is null when the blob is missing.
+    One row per attachment and ``feed``. ``filename`` is the lake path the attachment would land at,
+    so lineage matches across the lake and mail paths; ``content`` is null when the blob is missing.
     """
     base = msgs if msgs is not None else MB.messages(spark, root)
-    pend = MB.pending_messages(spark, root, [feed], wanted, extra_ledger, base)
-    msgs = base.join(pend.select("msg_id", "etiqueta"), "msg_id")
+    pend = MB.pending_messages(spark, root, feeds, wanted, extra_ledger, base)
+    msgs = base.join(pend, "msg_id", "left_semi")
     heads = mail.message_headers(msgs, run_ts).select("msg_id", "msg_date")
-    routed = (MB.routed_attachments(msgs).filter(F.array_contains("feeds", feed))
-              .join(msgs.select("msg_id", "etiqueta"), "msg_id").join(heads, "msg_id"))
+    routed = (MB.routed_attachments(msgs).withColumn("feed", F.explode("feeds"))
+              .join(pend, ["msg_id", "feed"]).join(heads, "msg_id"))
     with_bytes = mail.attach_payloads(routed, MB.blobs(spark, root))
     return with_bytes.select(
-        F.concat_ws("/", "msg_id", "attachment_id").alias("source"), "msg_id", "etiqueta",
+        "feed", F.concat_ws("/", "msg_id", "attachment_id").alias("source"), "msg_id", "etiqueta",
         mail.lake_path(F.col("etiqueta"), F.col("msg_date"), F.col("filename")).alias("filename"),
         F.col("msg_id").alias("gmail_msg_id"), "content")
 
@@ -299,42 +389,56 @@ def mail_documents(spark: SparkSession, root: str, feed: str, run_ts: datetime,
 SYNC_REPORT = "feed string, messages bigint, parsed bigint, loaded bigint, status string"
 
 
-def sync_feed(spark: SparkSession, root: str, warehouse: str, feed: str, run_ts: datetime | None = None,
-              wanted: list[str] | None = None, run_id: str | None = None,
-              msgs: DataFrame | None = None) -> tuple[DataFrame, tuple]:
-    """Load one mail feed; returns the rows appended by this run and ``(messages, parsed, rejects)``."""
+def sync_feeds(spark: SparkSession, root: str, warehouse: str, feeds: list[str], run_ts: datetime | None = None,
+               wanted: list[str] | None = None, run_id: str | None = None,
+               msgs: DataFrame | None = None) -> dict[str, tuple[int, int, int]]:
+    """Load mail feeds; returns ``(messages, parsed rows, rejected files)`` of each.
+
+    The messages are flattened and routed once and their attachments staged by feed. Every feed then
+    commits on its own as run ``<run_id>-<feed>``, so a restarted run goes on with the feeds left.
+    """
     run_ts = run_ts or session.utc_now()
     run_id = run_id or session.new_run_id(run_ts)
     wh = Warehouse(spark, warehouse)
+    counts = dict.fromkeys(feeds, (0, 0, 0))
+    open_feeds = [f for f in feeds if not wh.is_committed(f"{run_id}-{f}")]
+    if not open_feeds:
+        return counts
+    staged = wh.path("_staging_mail", run_id)
+    docs = mail_documents(spark, root, open_feeds, run_ts, wanted, wh.ledger(), msgs)
+    balance(docs).write.partitionBy("feed").mode("overwrite").parquet(staged)
+    arrived = {r["feed"] for r in spark.read.schema(docs.schema).parquet(staged).select("feed").distinct().collect()}
+    for feed in open_feeds:
+        if feed in arrived:
+            counts[feed] = _sync_staged(wh, spark.read.parquet(f"{staged}/feed={feed}"), feed, f"{run_id}-{feed}", run_ts)
+    wh.discard("_staging_mail", run_id)
+    return counts
+
+
+def _sync_staged(wh: Warehouse, docs: DataFrame, feed: str, run_id: str, run_ts: datetime) -> tuple[int, int, int]:
     code = schemas.MAIL_FEED_TO_CODE[feed]
-    table = schemas.FEED_BY_CODE[code].table
-    if wh.is_committed(run_id):
-        return spark.createDataFrame([], schemas.FEED_BY_CODE[code].schema), (0, 0, 0)
-    docs = mail_documents(spark, root, feed, run_ts, wanted, wh.ledger(), msgs)
-    staged = wh.path(f"_staging_{feed}", run_id)
-    docs.write.mode("overwrite").parquet(staged)
-    docs = balance(spark.read.parquet(staged))
-    present = docs.filter(F.col("content").isNotNull())
-    good, rejects = staged_parse(wh, present, code, run_id, run_ts, f"{feed}_sheets")
+    good, rejects = staged_parse(wh, docs.filter(F.col("content").isNotNull()), code, run_id, run_ts, f"{feed}_sheets")
     missing = docs.filter(F.col("content").isNull()).select(
         F.lit(feed).alias("feed"), "source", F.lit("file").alias("level"),
         F.lit(None).cast("bigint").alias("row_no"), F.lit("missing blob").alias("reason"))
-    parsed = wh.write(good, table, run_id, schemas.FEED_BY_CODE[code].schema)
-    wh.write(rejects.unionByName(missing), f"{REJECTS_TABLE}/{feed}", run_id, schemas.REJECTS)
-    file_rejects = rejects.filter(F.col("level") == "file").count() + missing.count()
+    parsed = wh.write(good, schemas.FEED_BY_CODE[code].table, run_id, schemas.FEED_BY_CODE[code].schema)
+    table = f"{REJECTS_TABLE}/{feed}"
+    wh.write(rejects.unionByName(missing), table, run_id, schemas.REJECTS)
+    file_rejects = wh.table_run(table, run_id, schemas.REJECTS).filter(F.col("level") == "file").count()
     n_messages = wh.commit(run_id, docs.select(F.col("msg_id").alias("source"), F.lit(feed).alias("feed")), run_ts)
-    this_run = spark.read.parquet(wh.path(table, run_id)) if parsed else spark.createDataFrame(
-        [], schemas.FEED_BY_CODE[code].schema)
-    return this_run, (n_messages, parsed, file_rejects)
+    return n_messages, parsed, file_rejects
 
 
 def sync_one(feed: str):
     """Query function ``(spark, root[, warehouse])`` loading one mail feed and returning its new rows."""
     def run(spark: SparkSession, root: str, warehouse: str | None = None, run_ts: datetime | None = None,
             wanted: list[str] | None = None) -> DataFrame:
-        wh = warehouse or session.work_dir(spark, f"sync_{feed}")
-        rows, _ = sync_feed(spark, root, wh, feed, run_ts, wanted)
-        return rows
+        folder = warehouse or session.work_dir(spark, f"sync_{feed}")
+        started = run_ts or session.utc_now()
+        run_id = session.new_run_id(started)
+        sync_feeds(spark, root, folder, [feed], started, wanted, run_id)
+        target = schemas.FEED_BY_CODE[schemas.MAIL_FEED_TO_CODE[feed]]
+        return Warehouse(spark, folder).table_run(target.table, f"{run_id}-{feed}", target.schema)
     run.__name__ = f"sync_{feed}"
     run.__doc__ = f"Load the '{feed}' attachments of pending labelled messages into their table."
     return run
@@ -344,11 +448,8 @@ def sync_mailbox(spark: SparkSession, root: str, warehouse: str, run_ts: datetim
                  feeds: list[str] | None = None, wanted: list[str] | None = None) -> DataFrame:
     """Run every selected mail feed (unknown names fail before any work) and report per feed."""
     selected = routing.validate_mail_feeds(feeds)
-    run_ts = run_ts or session.utc_now()
-    rows = []
-    for feed in selected:
-        _, (messages, parsed, rejects) = sync_feed(spark, root, warehouse, feed, run_ts, wanted)
-        rows.append((feed, messages, parsed, parsed, rejects))
+    counts = sync_feeds(spark, root, warehouse, selected, run_ts, wanted)
+    rows = [(feed, messages, parsed, parsed, rejects) for feed, (messages, parsed, rejects) in counts.items()]
     status = "OK" if all(r[4] == 0 for r in rows) else "PARCIAL"
     return spark.createDataFrame([r[:4] + (status,) for r in rows], SYNC_REPORT)
 
@@ -362,6 +463,11 @@ def process_lake_run(spark: SparkSession, root: str) -> DataFrame:
     return process_lake(spark, root, session.work_dir(spark, "process_lake"))
 
 
+def ingest_and_load_run(spark: SparkSession, root: str) -> DataFrame:
+    """One daily run into a new warehouse; returns the per-table report."""
+    return ingest_and_load(spark, root, session.work_dir(spark, "ingest_and_load"))
+
+
 def ingest_mailbox_run(spark: SparkSession, root: str) -> DataFrame:
     """One mailbox ingest into a new warehouse; returns the one-row report."""
     return ingest_mailbox(spark, root, session.work_dir(spark, "ingest_mailbox"))

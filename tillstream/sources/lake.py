@@ -1,13 +1,17 @@
 """The landed file lake: objects stored at ``LABEL/YYYY/MM/DD/filename``.
 
-A lake is read either from a listing table (``path, modification_time, length, content``, the shape
-Spark's ``binaryFile`` source gives) or straight from a directory tree with ``binaryFile``. For the
-directory source Spark applies filters on ``path``, ``length`` and ``modificationTime`` before it
-reads any bytes, so selecting by label, date or feed never touches the content of other files.
+A lake is read either from a listing table (``path, modification_time, length, content``) or straight
+from a directory tree: first the names of its files, then the bytes of those that are wanted. Spark's
+own file sources leave out names that start with ``_`` or ``.``; the lake has such files, so its tree
+is read with Arrow file systems inside tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,16 +30,57 @@ def lake_listing(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "lake_files")
 
 
-def read_lake_directory(spark: SparkSession, directory: str) -> DataFrame:
-    """List a lake directory tree with ``binaryFile``; paths are made relative to ``directory``.
+def _entries(infos: list[fs.FileInfo], base: str) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({
+        "path": pa.array([i.path[len(base):].lstrip("/") for i in infos], pa.string()),
+        "is_folder": pa.array([i.type == fs.FileType.Directory for i in infos], pa.bool_()),
+        "modified": pa.array([(i.mtime_ns or 0) // 1000 for i in infos], pa.int64()),
+        "length": pa.array([i.size or 0 for i in infos], pa.int64())})
+
+
+def list_lake_directory(spark: SparkSession, directory: str) -> DataFrame:
+    """``path`` (below ``directory``), ``modification_time`` and ``length`` of every file in the tree.
 
-    Spark's ``binaryFile`` skips names starting with ``_`` or ``.``, so such objects are not seen.
+    The labels are listed first; tasks then list their years and months, and in the end one folder
+    of days each, so that no task holds the names of a whole label.
     """
-    base = directory.rstrip("/")
-    df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base))
-    rel = F.regexp_replace(F.url_decode(F.col("path")), r"^.*?" + tx.java_quote(base.split(":", 1)[-1]) + "/", "")
-    return df.select(rel.alias("path"), F.col("modificationTime").alias("modification_time"),
-                     "length", "content")
+    schema = "path string, is_folder boolean, modified long, length long"
+
+    def inside(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
+        filesystem, base = fs.FileSystem.from_uri(directory)
+        for batch in batches:
+            yield batch.filter(pa.array([not folder for folder in batch["is_folder"].to_pylist()], pa.bool_()))
+            open_folders = [e["path"] for e in batch.to_pylist() if e["is_folder"]]
+            while open_folders:
+                found = filesystem.get_file_info(fs.FileSelector(f"{base}/{open_folders.pop()}"))
+                entries = _entries(found, base)
+                if whole:
+                    open_folders += [e["path"] for e in entries.to_pylist() if e["is_folder"]]
+                    entries = entries.filter(pa.array([i.type == fs.FileType.File for i in found], pa.bool_()))
+                yield entries
+
+    filesystem, base = fs.FileSystem.from_uri(directory)
+    labels = _entries(filesystem.get_file_info(fs.FileSelector(base)), base).to_pylist()
+    tree = spark.createDataFrame([tuple(e.values()) for e in labels], schema)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    for whole in (False, False, True):
+        tree = tree.repartition(tasks, "path").mapInArrow(lambda batches, whole=whole: inside(batches, whole), schema)
+    return tree.select("path", F.timestamp_micros("modified").alias("modification_time"), "length")
+
+
+def read_lake_files(files: DataFrame, directory: str) -> DataFrame:
+    """``path`` and ``content`` of the given files below ``directory``, one file in memory at a time."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = fs.FileSystem.from_uri(directory)
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                with filesystem.open_input_stream(f"{base}/{path}", compression=None) as file:
+                    yield pa.RecordBatch.from_pydict({"path": pa.array([path], pa.string()),
+                                                      "content": pa.array([file.read()], pa.binary())})
+
+    tasks = max(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                files.sparkSession.sparkContext.defaultParallelism)
+    return files.select("path").repartition(tasks).mapInArrow(read, "path string, content binary")
 
 
 def with_path_parts(files: DataFrame) -> DataFrame:

@@ -71,6 +71,10 @@ class Warehouse:
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         fs.delete(jpath, True)
 
+    def discard(self, table: str, run_id: str) -> None:
+        """Delete what run ``run_id`` itself has staged in ``table``."""
+        self._remove(self.path(table, run_id))
+
     def commit(self, run_id: str, ledger_rows: DataFrame, run_ts: datetime) -> int:
         """Append the run's ledger rows (``source, feed``) and its commit marker, after the data."""
         rows = ledger_rows.select("source", "feed").distinct().select(

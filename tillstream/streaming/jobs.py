@@ -127,8 +127,7 @@ def mailbox_to_tables(spark: SparkSession, root: str, warehouse: str) -> None:
 
     def batch(df: DataFrame, batch_id: int) -> None:
         msgs = mail.distinct_messages(df)
-        for i, feed in enumerate(schemas.MAIL_FEEDS):
-            pipelines.sync_feed(spark, root, warehouse, feed, run_ts, None, f"stream-{batch_id}-{feed}", msgs)
+        pipelines.sync_feeds(spark, root, warehouse, schemas.MAIL_FEEDS, run_ts, None, f"stream-{batch_id}", msgs)
         run_id = f"stream-{batch_id}-ingest"
         if not wh.is_committed(run_id):
             pend = MB.pending_alerts(spark, root, wh.ledger(), msgs)
