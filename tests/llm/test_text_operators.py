@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from tillstream.llm import (context_tree, decontamination, host_trust, mixing, near_copies, passages, personal_data,
-                            repetition, sharding, token_counts)
+                            repetition, sharding, tables, token_counts)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, size string, shard string, row string, node string"
@@ -117,6 +117,23 @@ def test_decontamination_tolerates_replaced_words(spark, docs, no_docs):
     assert decontamination.leaked_items(docs, bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("everything_passes", [False, True])
+def test_leaks_of_neighbouring_texts_stay_apart(spark, monkeypatch, everything_passes):
+    def key_filter(*args):
+        made = tables.KeyFilter(*args)
+        if everything_passes:
+            made.words[:] = ~np.uint64(0)
+        return made
+
+    monkeypatch.setattr(decontamination, "KeyFilter", key_filter)
+    passage = lambda name: " ".join(f"{name}{i}" for i in range(20))
+    bench = spark.createDataFrame([(1, passage("a")), (2, passage("b"))], "item_id long, text string")
+    texts = [passage("clean"), passage("a"), passage("b"), "short", passage("other"), None, passage("b")]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: (r.item_ids, r.n_words) for r in decontamination.leaked_items(frame, bench).collect()}
+    assert got == {1: ([1], 20), 2: ([2], 20), 6: ([2], 20)}
+
+
 def test_mixing_reaches_its_targets(docs, rows, no_docs):
     got = mixing.mix_sources(docs).collect()
     size = {i: len(WORD.findall(t or "")) for i, t, *_ in rows}

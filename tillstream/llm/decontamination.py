@@ -73,14 +73,17 @@ def _regions(wanted: KeyFilter):
                 at, seed = at[hit], seed[hit]
                 order = np.argsort(at, kind="stable")
                 at, seed = at[order], seed[order]
-                near = arrays.covered(at, SPAN, len(words))
-                # each run of words under hits is one region, widened by the margin within its text
-                edge = np.diff(np.concatenate([[False], near, [False]]).astype(np.int8))
-                begin, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+                # a seed may lie anywhere in a stretch; what seeds reach within one text is one region
+                text = words.row[at]
+                begin = np.maximum(at - margin, words.first[text])
+                near = arrays.covered(begin, np.minimum(at + STRETCH, words.first[text + 1]) - begin, len(words))
+                apart = np.diff(words.row) > 0
+                opens, closes = near.copy(), near.copy()
+                opens[1:] &= ~near[:-1] | apart
+                closes[:-1] &= ~near[1:] | apart
+                begin, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
                 ends = np.searchsorted(at, np.append(begin, len(words)))
                 row = words.row[begin]
-                begin = np.maximum(begin - margin, words.first[row])
-                end = np.minimum(end + margin, words.first[words.row[end - 1] + 1])
                 for i in range(0, len(begin), 4096):
                     b, e, cut = begin[i:i + 4096], end[i:i + 4096], ends[i:i + 4097]
                     sizes = np.diff(cut)
