@@ -1,6 +1,6 @@
 """Benchmark passages in training texts, found with spaced seeds.
 
-Fixed masks pick some of ``SPAN`` consecutive words and ignore the others, so that a hash of the
+Fixed masks pick some of a few consecutive words and ignore the others, so that a hash of the
 picked words still agrees when ignored words were replaced. Hashes of benchmark and training texts
 are joined, and around each hit the two word sequences are laid side by side: a document leaks an
 item if a stretch of ``STRETCH`` aligned words agrees in at least ``AGREEMENT`` of them.
@@ -19,9 +19,11 @@ from tillstream.llm import arrays
 from tillstream.llm.tables import KeyFilter, stored, text_column
 from tillstream.sources.lake import read_table
 
-#: 1: the word counts, 0: any word will do.
-MASKS = ("1111001111", "1101110111", "1110111011", "1011111101")
-SPAN = 10
+#: 1: the word counts, 0: any word will do. Wherever two of ``SHORTEST`` words are replaced, one of the masks
+#: still fits somewhere between; ``AGREEMENT`` allows no more than two in any stretch.
+MASKS = ("1111011", "1111101", "11001111", "101010111", "110110011")
+#: Words of the shortest item that is looked for.
+SHORTEST = 10
 STRETCH = 13
 AGREEMENT = 0.8
 
@@ -31,15 +33,16 @@ BETWEEN = ~arrays.table_of(b"abcdefghijklmnopqrstuvwxyz0123456789" + bytes(range
 
 def _seeds(words: arrays.Pieces) -> tuple[np.ndarray, np.ndarray]:
     """Word index and hash of every mask at every place where it fits into a text."""
-    at = words.windows(SPAN)
-    hashes = []
+    places, hashes = [], []
     for number, mask in enumerate(MASKS):
+        at = words.windows(len(mask))
         total = np.full(len(at), number, np.uint64)
         for place, counts in enumerate(mask):
             if counts == "1":
                 total = total * np.uint64(0xD6E8FEB86659FD93) + words.hash[at + place]
+        places.append(at)
         hashes.append(arrays.mix(total))
-    return np.tile(at, len(MASKS)), np.concatenate(hashes)
+    return np.concatenate(places), np.concatenate(hashes)
 
 
 def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -62,7 +65,7 @@ def _benchmark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _regions(wanted: KeyFilter):
     """Map task: stretches of a document around seeds that the benchmark may hold."""
-    margin = STRETCH - SPAN
+    margin = STRETCH - min(map(len, MASKS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,13 +124,13 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold passages of ``benchmark`` (``item_id``, ``text``), with the items they leak.
 
     Returns one row per leaking ``doc_id``: ``n_items``, ``item_ids`` (sorted) and ``n_words``, the most
-    words that agree in one place. Clean documents do not appear. Items of fewer than ``SPAN`` words
+    words that agree in one place. Clean documents do not appear. Items of fewer than ``SHORTEST`` words
     cannot be told from common phrases and are never reported; null texts have no words. Items with
     equal texts are all reported, repeated rows once. Other columns are ignored.
     """
     items = stored(benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
                    .mapInArrow(_benchmark, "item_id long, item array<long>, item_at array<int>, seed array<long>")
-                   .filter(F.size("seed") > 0), "decontamination")
+                   .filter(F.size("item") >= SHORTEST), "decontamination")
     seeds = items.select("item_id", F.explode(F.arrays_zip("item_at", "seed")).alias("s")).select("item_id", "s.item_at", "s.seed").distinct()
     regions = text_column(docs).mapInArrow(_regions(KeyFilter(seeds, "seed", 1 << 25)), "doc_id long, words array<long>, at array<int>, seed array<long>")
     regions = stored(regions.withColumn("region", F.monotonically_increasing_id()), "decontamination")
