@@ -26,8 +26,8 @@ def reject_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    copies = stored(near_copies.near_copies(docs).filter("not kept").select("doc_id"), "pipeline")
+    """One document of each group of near copies by five-word shingles, the one with the smallest id."""
+    copies = stored(near_copies.near_copies(docs, length=5).filter("not kept").select("doc_id"), "pipeline")
     return _keep(docs, copies, "left_anti").dropDuplicates(["doc_id"])
 
 

@@ -11,3 +11,13 @@ def test_pipeline_keeps_schema_and_assigns_shards(spark, sf001):
     assert out.columns == [*documents.columns, "shard"]
     assert 0 < out.select("doc_id").distinct().count() < documents.count()
     assert {r.shard for r in out.select("shard").distinct().collect()} <= set(range(8))
+
+
+def test_pipeline_compares_runs_of_five_words(spark, sf001):
+    """Every twentieth word replaced leaves 82 % of the word pairs in common, but less than 80 % of longer runs."""
+    words = [f"w{i}" for i in range(200)]
+    changed = [f"x{i}" if i % 20 == 10 else w for i, w in enumerate(words)]
+    one_changed = ["x", *words[1:]]
+    texts = [(i, " ".join(w)) for i, w in enumerate([words, changed, one_changed])]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(texts, "doc_id long, text string"), sf001)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1]

@@ -60,12 +60,12 @@ def test_repetition_counts(docs, rows, no_docs):
     assert repetition.repetition_report(no_docs).count() == 0
 
 
-def near_groups(rows):
-    """The set of word pairs of each made-up text and the smallest id that it reaches, by comparing all pairs."""
+def near_groups(rows, length=2):
+    """The set of runs of ``length`` words of each made-up text and the smallest id that it reaches, by comparing all pairs."""
     sets = {}
     for i, text, *_ in rows:
         w = WORD.findall(_lower(text))
-        sets[i] = set(zip(w, w[1:])) or {tuple(w)} - {()}
+        sets[i] = set(zip(*(w[k:] for k in range(length)))) or {tuple(w)} - {()}
     group = {i: i for i in sets}
     for a in sets:
         for b in range(a):
@@ -75,9 +75,10 @@ def near_groups(rows):
     return sets, group
 
 
-def test_near_copies_match_all_pairs(docs, rows, no_docs):
-    sets, group = near_groups(rows)
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_copies.near_copies(docs).collect()}
+@pytest.mark.parametrize("length", [2, 5])
+def test_near_copies_match_all_pairs(docs, rows, no_docs, length):
+    sets, group = near_groups(rows, length)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_copies.near_copies(docs, length=length).collect()}
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
     assert near_copies.near_copies(no_docs).count() == 0
 
@@ -90,7 +91,7 @@ def test_near_copies_at_the_threshold(spark):
             for i, share in enumerate(rng.choice([0.02, 0.05, 0.06, 0.07]) for _ in range(250))]
     sets, group = near_groups(rows)
     assert 5 < len(set(group.values())) < 200
-    got = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), length=2).collect()
     assert {r.doc_id: r.component_id for r in got} == group
 
 

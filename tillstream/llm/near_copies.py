@@ -1,6 +1,6 @@
 """Near-duplicate documents by b-bit MinHash.
 
-Each text becomes the set of its distinct two-word shingles. ``PERMUTATIONS`` minima of the set form
+Each text becomes the set of its distinct shingles, runs of a few consecutive words. ``PERMUTATIONS`` minima of the set form
 its signature: groups of full minima make band keys that bring similar sets together, and of each
 minimum only the lowest ``KEPT_BITS`` bits stay, packed into a few integers. Candidates from the
 bands are screened by counting equal low bits, corrected for those that agree by chance, and the
@@ -39,14 +39,17 @@ PIVOTS = (0, -1, 0x5DEECE66D1234567, -0x5DEECE66D1234568)
 _MULTIPLIERS = (arrays.mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Sorted distinct hashes of each text's two-word shingles (of the lone word, if there is one)."""
+def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
+    """Sorted distinct hashes of each text's shingles of ``length`` words (of all its words, if there are fewer)."""
     for first, last, data, offsets in arrays.slices(texts):
         words = arrays.Pieces(arrays.LOWER[data], offsets)
-        pairs = arrays.joined(words.hash, 2)
+        runs = arrays.joined(words.hash, length)
         for row in range(last - first):
             begin, end = words.first[row], words.first[row + 1]
-            yield np.unique(pairs[begin:end - 1]) if end - begin > 1 else words.hash[begin:end]
+            if end - begin >= length:
+                yield np.unique(runs[begin:end - length + 1])
+            else:
+                yield arrays.joined(words.hash[begin:end], end - begin) if end > begin else words.hash[:0]
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -64,28 +67,31 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    weights = arrays.mix(np.arange(1, BAND_ROWS + 1, dtype=np.uint64))
-    bands = np.arange(BANDS, dtype=np.uint64)
-    for batch in batches:
-        ids, sizes, keys, low = [], [], [], []
-        for shingles in shingle_sets(batch["text"]):
-            ids.append(set_id(shingles) if len(shingles) else None)
-            sizes.append(len(shingles))
-            least = minima(shingles)
-            rows = least[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).astype(np.uint64)
-            keys.append(arrays.mix(rows @ weights + bands).view(np.int64))
-            # a mixed copy of the minimum: the low bits of the plain products follow those of the set
-            mixed = arrays.mix(least.astype(np.uint64))
-            low.append(np.concatenate([np.packbits((mixed >> np.uint64(bit) & np.uint64(1)).astype(np.uint8))
-                                       .view(np.int64) for bit in range(KEPT_BITS)]))
-        low = np.array(low, np.int64).reshape(len(ids), KEPT_BITS * WORDS)
-        flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-             pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1) * BANDS, pa.int32()), pa.array(flat)),
-             *[pa.array(low[:, i]) for i in range(KEPT_BITS * WORDS)]],
-            names=["doc_id", "set_id", "n_shingles", "bands", *LOW])
+def _sketch(length: int):
+    """Map task: the signature of each text's shingles of ``length`` words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = arrays.mix(np.arange(1, BAND_ROWS + 1, dtype=np.uint64))
+        bands = np.arange(BANDS, dtype=np.uint64)
+        for batch in batches:
+            ids, sizes, keys, low = [], [], [], []
+            for shingles in shingle_sets(batch["text"], length):
+                ids.append(set_id(shingles) if len(shingles) else None)
+                sizes.append(len(shingles))
+                least = minima(shingles)
+                rows = least[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).astype(np.uint64)
+                keys.append(arrays.mix(rows @ weights + bands).view(np.int64))
+                # a mixed copy of the minimum: the low bits of the plain products follow those of the set
+                mixed = arrays.mix(least.astype(np.uint64))
+                low.append(np.concatenate([np.packbits((mixed >> np.uint64(bit) & np.uint64(1)).astype(np.uint8))
+                                           .view(np.int64) for bit in range(KEPT_BITS)]))
+            low = np.array(low, np.int64).reshape(len(ids), KEPT_BITS * WORDS)
+            flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1) * BANDS, pa.int32()), pa.array(flat)),
+                 *[pa.array(low[:, i]) for i in range(KEPT_BITS * WORDS)]],
+                names=["doc_id", "set_id", "n_shingles", "bands", *LOW])
+    return run
 
 
 LOW = [f"low{i}" for i in range(KEPT_BITS * WORDS)]
@@ -132,7 +138,7 @@ def _screened(pairs: DataFrame, sketch: DataFrame, similarity: float) -> DataFra
             .filter(F.col("estimate") >= similarity - SCREEN_SLACK))
 
 
-def _full_sets(docs: DataFrame, sketch: DataFrame, named: DataFrame) -> DataFrame:
+def _full_sets(docs: DataFrame, sketch: DataFrame, named: DataFrame, length: int) -> DataFrame:
     """The shingles of every ``set_id`` in ``named``, from one document of each set."""
     heads = sketch.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     wanted = KeyFilter(heads.join(named, "set_id", "left_semi"), "doc_id")
@@ -141,7 +147,7 @@ def _full_sets(docs: DataFrame, sketch: DataFrame, named: DataFrame) -> DataFram
         for batch in batches:
             batch = batch.filter(pa.array(wanted.may_hold(batch["doc_id"].fill_null(0).to_numpy(zero_copy_only=False))))
             for at in range(0, batch.num_rows, 256):
-                sets = [s for s in shingle_sets(batch["text"].slice(at, 256)) if len(s)]
+                sets = [s for s in shingle_sets(batch["text"].slice(at, 256), length) if len(s)]
                 if sets:
                     ends = np.cumsum([0, *map(len, sets)])
                     yield pa.RecordBatch.from_arrays(
@@ -165,7 +171,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(a, "a").join(b, "b").filter(_similar(percent)).select("a", "b").distinct()
 
 
-def _left_apart(docs: DataFrame, buckets: DataFrame, sketch: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+def _left_apart(docs: DataFrame, buckets: DataFrame, sketch: DataFrame, found: DataFrame, percent: int, length: int) -> DataFrame:
     """Links between sets that share a bucket but lie in different components.
 
     Every set outside the largest component of its bucket is compared with all sets of the bucket: first
@@ -188,7 +194,7 @@ def _left_apart(docs: DataFrame, buckets: DataFrame, sketch: DataFrame, found: D
     a, b = sides(mixed)
     hopeful = stored(a.join(b, may_link, "left_semi").select("a_band", "a").union(b.join(a, may_link, "left_semi").select("band", "b"))
                      .toDF("band", "set_id").distinct(), "near-copies")
-    sets = stored(_full_sets(docs, sketch, hopeful.select("set_id").distinct()).distinct(), "near-copies")
+    sets = stored(_full_sets(docs, sketch, hopeful.select("set_id").distinct(), length).distinct(), "near-copies")
     a, b = sides(stored(mixed.join(hopeful, ["band", "set_id"]).join(sets, "set_id"), "near-copies"))
     links = a.withColumnRenamed("shingles", "of_a").join(b.withColumnRenamed("shingles", "of_b"), may_link & _similar(percent))
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -201,21 +207,21 @@ def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
     return stored(components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links)), "near-copies")
 
 
-def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Component of each document under "shares ``percent`` per cent of all two-word shingles".
+def near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> DataFrame:
+    """Component of each document under "shares ``percent`` per cent of all shingles of ``length`` words".
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
     ``doc_id`` of the component) and ``kept`` (true for that document). A-Z are lower-cased; words are
-    split at ASCII white space. A text with one word has that word as its only shingle. A null or
+    split at ASCII white space. A text of fewer words has all of them as its only shingle. A null or
     blank text has no shingles, is linked with nothing and is kept. Rows with equal ``doc_id`` and text
     give equal rows. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     docs = text_column(docs)
-    sketch = stored(docs.mapInArrow(_sketch, _SKETCH), "near-copies")
+    sketch = stored(docs.mapInArrow(_sketch(length), _SKETCH), "near-copies")
     buckets = stored(_buckets(sketch), "near-copies")
     pairs = stored(_screened(_candidates(buckets), sketch, percent / 100), "near-copies")
     named = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    sets = stored(_full_sets(docs, sketch, named), "near-copies")
+    sets = stored(_full_sets(docs, sketch, named, length), "near-copies")
 
     # first the closest candidate of every set; most groups are whole after that
     ways = pairs.union(pairs.select("b", "a", "estimate")).toDF("a", "b", "estimate")
@@ -229,7 +235,7 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
         F.coalesce("in_a", "a") != F.coalesce("in_b", "b"))
     found = _joined(found, stored(_confirmed(apart, sets, percent), "near-copies"))
     # then the sets that no pivot of their buckets brought together
-    found = _joined(found, stored(_left_apart(docs, buckets, sketch, found, percent), "near-copies"))
+    found = _joined(found, stored(_left_apart(docs, buckets, sketch, found, percent, length), "near-copies"))
 
     placed = sketch.select("doc_id", "set_id", "n_shingles").join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
     group = F.coalesce("component", "set_id")
@@ -240,5 +246,5 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
-    """Near-duplicate components of all ``documents``."""
-    return near_copies(read_table(spark, root, "documents"))
+    """Near-duplicate components of all ``documents`` by their two-word shingles."""
+    return near_copies(read_table(spark, root, "documents"), length=2)
