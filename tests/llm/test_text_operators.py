@@ -209,6 +209,18 @@ def test_personal_data_seeds_and_context(spark, docs, no_docs):
     assert personal_data.personal_data(no_docs).count() == 0
 
 
+def test_personal_data_in_groups_and_at_the_edges_of_texts(spark):
+    # made-up numbers; those without a country code are known by their surroundings alone
+    forms = ["Please call {} today", "My number is {}", "{} is my number."]
+    known = [(10 * k + i, form.format(f"+1 (555) 010-{1000 + 10 * k + i}")) for k, form in enumerate(forms) for i in range(4)]
+    new = [("Please call 555 123 4567 today", "phone:12:24"), ("Please call (555) 123-4567 today", "phone:12:26"),
+           ("My number is (555) 123-9999.", "phone:13:27"), ("My number is 555 0188", "phone:13:21"),
+           ("555 321 4567 is my number.", "phone:0:12"), ("In 2019, 300 people came", ""), ("Please call 12 today", "")]
+    frame = spark.createDataFrame(known + [(100 + i, text) for i, (text, _) in enumerate(new)], "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in personal_data.personal_data(frame).collect()}
+    assert [got[100 + i] for i in range(len(new))] == [spans for _, spans in new]
+
+
 def test_host_trust_spreads_along_links(spark):
     link = lambda *hosts: "".join(f'<a href="http://{h}/x">y</a>' for h in hosts)
     pages = [(1, "https://Good.com/a?b#c", link("friend.org")), (2, "http://bad.net/es/1", ""), (3, "http://shady.info/", link("bad.net")),

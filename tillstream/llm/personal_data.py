@@ -2,7 +2,7 @@
 
 Fixed patterns find e-mail addresses, IP addresses, payment cards and phone numbers. They are the seeds
 of a bootstrap: the words around them are patterns ("call ... today"), and other tokens with digits found
-between the same words may be identifiers too. Patterns and instances score each other over a few
+between the same words may be identifiers too; a number written in several groups is one token. Patterns and instances score each other over a few
 iterations on their graph; instances that reliable patterns agree on are reported as well.
 """
 
@@ -35,6 +35,10 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: A word that is a number or a group of its digits, between the punctuation around it.
+GROUP = re.compile(r"[\"'\[{<]*([+(]*[0-9](?:[0-9()./-]*[0-9)])?)[\"'\]}>.,;:!?]*")
+#: Stands for the word before the first and after the last word of a text; no word can hold it.
+EDGE = "\n"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -74,9 +78,22 @@ def written(spans: list[tuple[int, int, int]]) -> str:
 
 
 def _bare(word: str) -> tuple[int, int]:
-    """Bounds of a token without the punctuation around it."""
+    """Bounds of a token without the punctuation around it; brackets that close inside it belong to it."""
     start = len(word) - len(word.lstrip("\"'([{<.,;:!?"))
-    return start, max(start, len(word.rstrip("\"')]}>.,;:!?")))
+    end = max(start, len(word.rstrip("\"')]}>.,;:!?")))
+    opened = word.count("(", start, end) - word.count(")", start, end)
+    return start - (opened < 0 and word[start - 1:start] == "("), end + (opened > 0 and word[end:end + 1] == ")")
+
+
+def _number_end(text: str, words: list[tuple[int, int]], i: int, limit: int) -> int:
+    """Index of the last word of the number that starts with word ``i``: groups of digits with only spaces between."""
+    group = GROUP.fullmatch(text, *words[i])
+    while group and group.end(1) == group.end() and i + 1 < len(words) and words[i + 1][1] <= limit:
+        group = GROUP.fullmatch(text, *words[i + 1])
+        if not group or group.start(1) > group.start() or text[words[i][1]:group.start()].strip(" "):
+            break
+        i += 1
+    return i
 
 
 def mentions(text: str, seeds: list[tuple[int, int, int]]) -> list[dict]:
@@ -95,11 +112,13 @@ def mentions(text: str, seeds: list[tuple[int, int, int]]) -> list[dict]:
             while i + 1 < len(words) and words[i + 1][0] < end:
                 i += 1
         else:
+            i = _number_end(text, words, i, seeds[next_seed][0] if next_seed < len(seeds) else len(text))
+            end = words[i][1]
             a, b = _bare(text[start:end])
             start, end = start + a, start + b
         if kind is not None or end - start >= MIN_LENGTH and DIGIT.search(text, start, end):
-            before = text[slice(*words[first - 1])].lower() if first else ""
-            after = text[slice(*words[i + 1])].lower() if i + 1 < len(words) else ""
+            before = text[slice(*words[first - 1])].lower() if first else EDGE
+            after = text[slice(*words[i + 1])].lower() if i + 1 < len(words) else EDGE
             digest = hashlib.blake2b(text[start:end].encode(), digest_size=8).digest()
             out.append({"start": start, "end": end, "kind": kind, "before": before[:64], "after": after[:64],
                         "value": int.from_bytes(digest, "little", signed=True)})
@@ -134,7 +153,7 @@ def score_instances(mentioned: DataFrame) -> DataFrame:
     confidence of a pattern is the mean score of its different instances, where seeds have 1; an
     instance is wrong only if all its patterns are. Each pattern stands for the kind of most of its seeds.
     """
-    edges = stored(mentioned.filter("before != '' and after != ''").groupBy("before", "after", "value").agg(F.min("kind").alias("kind")), "personal-data")
+    edges = stored(mentioned.groupBy("before", "after", "value").agg(F.min("kind").alias("kind")), "personal-data")
     per_kind = edges.filter("kind is not null").groupBy("before", "after", "kind").count()
     trusted = (per_kind.groupBy("before", "after").agg(F.sum("count").alias("seeds"), F.max_by("kind", F.struct("count", "kind")).alias("stands_for"))
                .filter(F.col("seeds") >= MIN_SEEDS).drop("seeds"))
