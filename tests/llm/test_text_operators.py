@@ -165,6 +165,16 @@ def test_mixing_reaches_its_targets(docs, rows, no_docs):
     assert mixing.mix_sources(no_docs).count() == 0
 
 
+def test_mixing_passes_over_a_document_that_does_not_fit(spark):
+    """Every source has one document as long as twenty others; no source may miss its target by more than a short one."""
+    rows = [(1000 * k + i, f"s{k:02}", "w " * (1500 if i == 0 else 60 + i % 30)) for k in range(40) for i in range(121)]
+    taken, target = collections.Counter(), {}
+    for r in mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"), weights=(1, 3)).collect():
+        taken[r.row.source] += r["size"] * r.n_copies
+        target[r.row.source] = r.target
+    assert len(target) == 40 and max(abs(taken[k] - target[k]) for k in target) < 60
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, rows, no_docs):
     many = spark.createDataFrame([(1000 * k + r[0], r[1] and f"{r[1]} {k}", *r[2:]) for k in range(12) for r in rows if r[0] < 45], SCHEMA)
     placed = sharding.numbered(sharding.shard_documents(many, 5).select("row.doc_id", "row.text", "shard"), "doc_id").collect()

@@ -3,7 +3,8 @@
 Every source has a target number of words. Its documents get an expected number of copies; the whole
 part is certain, and the fraction is the document's inclusion probability in a sample. The sample is
 drawn by Pareto order sampling: each document's random odds are divided by its inclusion odds, and
-the documents with the smallest ratios are taken until the words still missing are there.
+the documents with the smallest ratios are taken until the words still missing are there. A document
+that is larger than what is missing by then is passed over.
 
 Everything is per-source sums and cut-off values: no source is sorted as a whole.
 """
@@ -58,7 +59,7 @@ def _rank(doc_id: Column, copies: Column, seed: int) -> Column:
 
 
 def mixing_plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES, seed: int = 1) -> DataFrame:
-    """Per source and preference level: target, expected copies, the cut-off of the sample and a last document.
+    """Per source and preference level: target, expected copies, the steps of the sample and a last document.
 
     ``sized`` has ``doc_id``, ``source`` and ``size``. Sources in order of their names, null last, have the
     weights in turn and share the total of all sizes; none gets more than ``max_copies`` times its size.
@@ -76,29 +77,47 @@ def mixing_plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copi
     copies = F.when(F.col("level_size") > 0, F.least(F.lit(float(max_copies)), F.col("share") / F.col("level_size"))).otherwise(0.0)
     plan = stored(plan.withColumn("copies", copies).select("source", "level", "source_size", "target", "copies", "level_size"), "mixing")
 
-    # words still missing after the certain copies, and the ranking value up to which documents fill them
-    missing = plan.groupBy("source").agg(F.sum((F.col("copies") - F.floor("copies")) * F.col("level_size")).alias("missing"))
-    ranked = (_with_plan(sized, plan).withColumn("rank", _rank(F.col("doc_id"), F.col("copies"), seed))
-              .filter("rank is not null and size > 0").withColumn("bin", F.floor(F.col("rank") * BINS))
-              .select("doc_id", "source", "size", "rank", "bin"))
-    up_to = Window.partitionBy("source").orderBy("bin")
-    bins = ranked.groupBy("source", "bin").agg(F.sum("size").alias("in_bin"))
-    bins = bins.withColumn("before", F.sum("in_bin").over(up_to) - F.col("in_bin"))
-    last = (_same_source(bins, missing).filter("before <= missing").groupBy("source")
-            .agg(F.max("bin").alias("last_bin"), F.max_by("before", "bin").alias("before"), F.first("missing").alias("missing")))
-    last = stored(last, "mixing")
-    inside = _same_source(ranked, last).filter("bin = last_bin")
-    reached = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank"))
-    exact = inside.withColumn("reached", reached).filter("reached <= missing").groupBy("source").agg(F.max("rank").alias("cut"))
-    cuts = stored(_same_source(last, exact, "left").select("source", "missing", F.coalesce("cut", F.col("last_bin") / BINS).alias("cut")), "mixing")
+    # words still missing after the certain copies, and the documents that may fill them
+    missing = stored(plan.groupBy("source").agg(F.sum((F.col("copies") - F.floor("copies")) * F.col("level_size")).alias("gap")), "mixing")
+    ranked = stored(_with_plan(sized, plan).withColumn("rank", _rank(F.col("doc_id"), F.col("copies"), seed))
+                    .filter("rank is not null and size > 0").select("doc_id", "source", "size", "rank"), "mixing")
+    steps, state = None, missing.withColumn("after", F.lit(float("-inf")))
+    while True:
+        step = stored(_step(ranked, state), "mixing")
+        steps = step if steps is None else steps.union(step)
+        state = step.filter("stop is not null and left_over > 0").select("source", F.col("left_over").alias("gap"), F.col("stop").alias("after"))
+        if state.isEmpty():
+            break
+    steps = stored(steps.groupBy("source").agg(F.collect_list(F.struct("after", "stop", "gap")).alias("steps"), F.min("left_over").alias("left_over")), "mixing")
 
     # one more document closes the gap that is left, if one of about that size is there
-    ranked = _same_source(ranked, cuts)
-    gaps = stored(ranked.groupBy("source").agg((F.first("missing") - F.sum(F.when(F.col("rank") <= F.col("cut"), F.col("size")).otherwise(0))).alias("gap")), "mixing")
+    gaps = _same_source(missing, steps, "left").select("source", "steps", F.coalesce("left_over", "gap").alias("gap"))
     misfit = F.abs(F.col("gap") - F.col("size"))
-    extra = (_same_source(ranked.filter("rank > cut"), gaps).filter(misfit < F.col("gap"))
+    extra = (_same_source(ranked, gaps).filter(~_sampled()).filter(misfit < F.col("gap"))
              .groupBy("source").agg(F.min_by("doc_id", F.struct(misfit, "doc_id")).alias("extra_doc")))
-    return stored(_same_source(_same_source(plan, cuts.drop("missing"), "left"), extra, "left").drop("level_size"), "mixing")
+    return stored(_same_source(_same_source(plan, steps.drop("left_over"), "left"), extra, "left").drop("level_size"), "mixing")
+
+
+def _step(ranked: DataFrame, state: DataFrame) -> DataFrame:
+    """Take documents in order of rank until one does not fit into the gap of its source.
+
+    ``state`` has the ``gap`` of each source and the rank ``after`` which to go on; documents larger than the
+    gap are passed over. Returns both with the rank of the document to ``stop`` before, null if all fit, and
+    the words ``left_over``. Sources without a document that could fit are absent.
+    """
+    fitting = _same_source(ranked, state).filter("rank > after and size <= gap").withColumn("bin", F.floor(F.col("rank") * BINS))
+    bins = fitting.groupBy("source", "bin").agg(F.sum("size").alias("in_bin"), F.first("gap").alias("gap"))
+    bins = bins.withColumn("before", F.sum("in_bin").over(Window.partitionBy("source").orderBy("bin")) - F.col("in_bin"))
+    last = bins.filter("before <= gap").groupBy("source").agg(F.max("bin").alias("last_bin"), F.max_by("before", "bin").alias("before"))
+    reached = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank"))
+    return (_same_source(fitting, last).filter("bin = last_bin").withColumn("reached", reached).groupBy("source")
+            .agg(F.first("after").alias("after"), F.min(F.when(F.col("reached") > F.col("gap"), F.col("rank"))).alias("stop"), F.first("gap").alias("gap"),
+                 (F.first("gap") - F.coalesce(F.max(F.when(F.col("reached") <= F.col("gap"), F.col("reached"))), F.first("before"))).alias("left_over")))
+
+
+def _sampled() -> Column:
+    """Whether one of the ``steps`` takes the document with this ``rank`` and ``size``."""
+    return F.coalesce(F.expr("exists(steps, s -> rank > s.after and (s.stop is null or rank < s.stop) and size <= s.gap)"), F.lit(False))
 
 
 def _same_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -118,14 +137,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copie
     Returns one row per row of ``docs``: ``row`` (all its columns as a struct, so that their names cannot
     clash), ``doc_id``, ``size`` in words (0 for null), ``source_size``, ``target`` (both of its source) and
     ``n_copies``, from 0 to ``max_copies``. The draw depends on ``doc_id`` and ``seed`` alone, so reruns
-    agree; rows that share a ``doc_id`` are drawn together. A null source counts as a source of its own.
+    agree; rows that share ``doc_id`` and size are drawn together. A null source counts as a source of its own.
     """
     sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
                         word_count().alias("size"), F.struct("*").alias("row"))
     plan = mixing_plan(stored(sized.drop("row"), "mixing"), weights, max_copies, seed)
-    drawn = (_rank(F.col("doc_id"), F.col("copies"), seed) <= F.col("cut")) | (F.col("doc_id") == F.col("extra_doc"))
-    copies = F.floor("copies") + F.coalesce(drawn, F.lit(False)).cast("long")
-    return _with_plan(sized, plan).select("row", "doc_id", "size", F.col("source_size").cast("long").alias("source_size"), "target",
+    drawn = _sampled() | F.coalesce(F.col("doc_id") == F.col("extra_doc"), F.lit(False))
+    copies = F.floor("copies") + drawn.cast("long")
+    return _with_plan(sized, plan).withColumn("rank", _rank(F.col("doc_id"), F.col("copies"), seed)).select("row", "doc_id", "size", F.col("source_size").cast("long").alias("source_size"), "target",
                                           copies.alias("n_copies"))
 
 
