@@ -7,7 +7,7 @@ through. Stages work on any number of rows, none included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm import decontamination, mixing, near_copies, repetition, sharding
@@ -15,26 +15,41 @@ from tillstream.llm.tables import stored
 from tillstream.sources.lake import read_table
 
 
-def _keep(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    return docs.join(ids.select(F.col("doc_id").alias("found_id")).distinct(), F.col("doc_id") == F.col("found_id"), how)
+def _key(text_hash: Column) -> Column:
+    """Names a row by its id and text, so that texts that share an id, or have none, are judged apart."""
+    return F.xxhash64(F.col("doc_id").cast("long"), text_hash)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(_key(F.xxhash64(F.col("text").cast("string"))).alias("doc_id"), "text")
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    found = keys.select(F.col("doc_id").alias("found_key")).distinct()
+    return docs.join(found, _key(F.xxhash64(F.col("text").cast("string"))) == F.col("found_key"), "left_anti")
 
 
 def reject_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules; very short and repetitive ones go."""
-    rejected = stored(repetition.repetition_report(docs).filter("not kept").select("doc_id"), "pipeline")
-    return _keep(docs, rejected, "left_anti")
+    rejected = stored(repetition.repetition_report(_keyed(docs)).filter("not kept").select("doc_id"), "pipeline")
+    return _without(docs, rejected)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies by five-word shingles, the one with the smallest id."""
-    copies = stored(near_copies.near_copies(docs, length=5).filter("not kept").select("doc_id"), "pipeline")
-    return _keep(docs, copies, "left_anti").dropDuplicates(["doc_id"])
+    """One document of each group of near copies by five-word shingles, the one with the smallest id.
+
+    Rows with the same id and text are one document. Rows without an id all stay.
+    """
+    copies = near_copies.near_copies(docs, length=5).filter("not kept and doc_id is not null")
+    left = _without(docs, stored(copies.select(_key(F.col("text_hash")).alias("doc_id")), "pipeline"))
+    apart = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return left.withColumn("_apart", apart).dropDuplicates(["doc_id", "text", "_apart"]).drop("_apart")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the ``benchmark`` table."""
-    leaks = stored(decontamination.leaked_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id"), "pipeline")
-    return _keep(docs, leaks, "left_anti")
+    leaks = stored(decontamination.leaked_items(_keyed(docs), read_table(spark, sf_dir, "benchmark")).select("doc_id"), "pipeline")
+    return _without(docs, leaks)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,3 +21,11 @@ def test_pipeline_compares_runs_of_five_words(spark, sf001):
     texts = [(i, " ".join(w)) for i, w in enumerate([words, changed, one_changed])]
     kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(texts, "doc_id long, text string"), sf001)
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1]
+
+
+def test_texts_that_share_an_id_or_have_none_are_judged_apart(spark, sf001):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(1, text("a")), (2, text("b")), (2, text("b")), (2, text("c")), (3, text("a")), (3, text("d")), (None, text("e")), (None, text("f"))]
+    frame = spark.createDataFrame([*rows, (1, "too short")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, corpus_pipeline.reject_repetitive(spark, frame, sf001), sf001)
+    assert sorted(r.text[0] for r in kept.collect()) == list("abcdef")

@@ -87,15 +87,15 @@ def _sketch(length: int):
             low = np.array(low, np.int64).reshape(len(ids), KEPT_BITS * WORDS)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
+                [batch["doc_id"], batch["text_hash"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1) * BANDS, pa.int32()), pa.array(flat)),
                  *[pa.array(low[:, i]) for i in range(KEPT_BITS * WORDS)]],
-                names=["doc_id", "set_id", "n_shingles", "bands", *LOW])
+                names=["doc_id", "text_hash", "set_id", "n_shingles", "bands", *LOW])
     return run
 
 
 LOW = [f"low{i}" for i in range(KEPT_BITS * WORDS)]
-_SKETCH = "doc_id long, set_id long, n_shingles long, bands array<long>, " + ", ".join(f"{c} long" for c in LOW)
+_SKETCH = "doc_id long, text_hash long, set_id long, n_shingles long, bands array<long>, " + ", ".join(f"{c} long" for c in LOW)
 
 
 def _buckets(sketch: DataFrame) -> DataFrame:
@@ -211,12 +211,13 @@ def near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> DataFram
     """Component of each document under "shares ``percent`` per cent of all shingles of ``length`` words".
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
-    ``doc_id`` of the component) and ``kept`` (true for that document). A-Z are lower-cased; words are
+    ``doc_id`` of the component), ``kept`` (true for that document) and ``text_hash``, which tells texts
+    with the same ``doc_id`` apart. A-Z are lower-cased; words are
     split at ASCII white space. A text of fewer words has all of them as its only shingle. A null or
     blank text has no shingles, is linked with nothing and is kept. Rows with equal ``doc_id`` and text
     give equal rows. Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    docs = text_column(docs)
+    docs = text_column(docs).withColumn("text_hash", F.xxhash64("text"))
     sketch = stored(docs.mapInArrow(_sketch(length), _SKETCH), "near-copies")
     buckets = stored(_buckets(sketch), "near-copies")
     pairs = stored(_screened(_candidates(buckets), sketch, percent / 100), "near-copies")
@@ -237,14 +238,14 @@ def near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> DataFram
     # then the sets that no pivot of their buckets brought together
     found = _joined(found, stored(_left_apart(docs, buckets, sketch, found, percent, length), "near-copies"))
 
-    placed = sketch.select("doc_id", "set_id", "n_shingles").join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
+    placed = sketch.select("doc_id", "text_hash", "set_id", "n_shingles").join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
     group = F.coalesce("component", "set_id")
     named = placed.filter("set_id is not null").groupBy(group.alias("group")).agg(F.min("doc_id").alias("component_id"))
     return (placed.withColumn("group", group).join(named, "group", "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash"))
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate components of all ``documents`` by their two-word shingles."""
-    return near_copies(read_table(spark, root, "documents"), length=2)
+    return near_copies(read_table(spark, root, "documents"), length=2).drop("text_hash")
