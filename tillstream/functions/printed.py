@@ -1,8 +1,8 @@
-"""Printed documents read once, line by line, into fields with a name and a value.
+"""Labelled values in printed documents and messages.
 
-A text is cut into *fields*: its lines, and the parts of a line that begin with one of the labels that
-printers put side by side (``FECHA: ... HORA: ...``). Each field is then split once into what it is called
-and what it says. Jobs look the values up by name instead of searching the text again for each of them.
+One pass over a text lists every place at which a known label is followed by a value of the right shape, wherever
+on a line it stands. A label with something else behind it (``FECHA: PENDIENTE``) is no such place, so the first
+entry of a label is its first valid value. Jobs take their fields from this list and don't search the text again.
 """
 
 from __future__ import annotations
@@ -12,16 +12,10 @@ from pyspark.sql import functions as F
 
 from tillstream.functions import text as tx
 
-# Between name and value: a colon, the blanks before the currency, or the blanks before a last lone word.
-NAME_END = r"(?U):\s*|\s+(?=Bs)|\s+(?=[^\s:]+$)"
-
-
-def fields(text: Column, inline_labels: tuple[str, ...] = (), ignore_case: bool = False) -> Column:
-    """``array<string>``: the stripped lines of ``text`` that are not blank, cut also before each of ``inline_labels``."""
-    cut = r"^\s+|[^\S\n]*\n\s*|\s+\z"
-    if inline_labels:
-        cut += r"|[^\S\n]*(?=" + "|".join(tx.java_quote(label) for label in inline_labels) + ")"
-    return F.array_remove(F.split(text, ("(?iU)" if ignore_case else "(?U)") + cut), "")
+MONEY = r"\s+Bs\s*[-\d.,]+"
+NUMBER = r"\s+\d+"
+#: The rest of the line; when that is empty, the next line with text.
+LINE = r"\s*[^\n]*"
 
 
 def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -32,30 +26,40 @@ def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-def read(df: DataFrame, text: str, inline_labels: tuple[str, ...] = (), name=lambda n: n,
-         ignore_case: bool = False, name_end: str = NAME_END) -> DataFrame:
-    """Add the fields of column ``text``, in printed order, as arrays of equal length.
+def labelled(text: str, shapes: dict[str, str], line_start: tuple[str, ...] = (), ignore_case: bool = False) -> Column:
+    """``array<string>``: each place in column ``text`` where a label has a value, as label and value, in order.
 
-    ``lines`` has the whole fields, ``pairs`` their name and value (the name alone if there is no value),
-    ``names`` the names as changed by the function ``name``, and ``values`` the values or null.
-    ``name_end`` is the pattern that separates name and value.
+    ``shapes`` maps a label to the pattern of what follows it; labels in ``line_start`` count at the start of a
+    line only. Places may overlap: a value can hold the next label.
     """
-    df = computed_once(df, "lines", fields(F.col(text), inline_labels, ignore_case))
-    df = computed_once(df, "pairs", F.transform("lines", lambda line: F.split(line, name_end, 2)))
-    df = computed_once(df, "names", F.transform("pairs", lambda p: name(p[0])))
-    return computed_once(df, "values", F.transform("pairs", lambda p: F.try_element_at(p, F.lit(2))))
+    places = "|".join(("^" if label in line_start else "") + tx.java_quote(label) + shape for label, shape in shapes.items())
+    initials = "".join(sorted({tx.java_quote(label[0]) for label in shapes}))
+    return F.regexp_extract_all(F.col(text), F.lit(f"(?dmU{'i' if ignore_case else ''})(?=[{initials}])(?=({places}))"), F.lit(1))
+
 
+def value(found: Column, *labels: str) -> Column:
+    """The stripped value of the first place of a label (or of several of one length); null without a value."""
+    names = [label.upper() for label in labels]
+    entry = F.get(F.filter(found, lambda e: F.upper(F.substring(e, 1, len(names[0]))).isin(names)), F.lit(0))
+    return F.nullif(tx.ustrip(F.substring(entry, len(names[0]) + 1, 1 << 30)), F.lit(""))
 
-def at(array: Column, position: Column) -> Column:
-    """Element at a 1-based position; null when the position is 0 (not found) or beyond the end."""
-    return F.try_element_at(array, F.nullif(position, F.lit(0)).cast("int"))
 
+def money(value_: Column) -> Column:
+    """The amount behind the last currency sign of a value such as ``Bs 1.234,56``."""
+    return tx.ve_amount(F.substring_index(value_, "Bs", -1))
 
-def amount(value: Column) -> Column:
-    """The number of a value such as ``Bs 1.234,56 (G)``; null without the currency or a readable number."""
-    return tx.ve_amount(F.regexp_extract(value, r"(?U)^Bs\s*([-\d.,]+)", 1))
+
+def around(text: str, phrase: str) -> Column:
+    """The text of the line before the first occurrence of ``phrase`` that has any, and all that follows it.
+
+    A struct of ``before`` and ``after``, null if there is none. ``phrase`` is a pattern, its case is ignored.
+    """
+    parts = F.split(F.col(text), f"(?iU){phrase}")
+    pairs = F.zip_with(F.slice(parts, F.lit(1), F.size(parts) - 1), F.slice(parts, F.lit(2), F.size(parts)),
+                       lambda before, after: F.struct(tx.ustrip(F.substring_index(before, "\n", -1)).alias("before"), after.alias("after")))
+    return F.get(F.filter(pairs, lambda p: (p["before"] != "") & p["after"].isNotNull()), F.lit(0))
 
 
-def leading(value: Column, shape: str) -> Column:
-    """The start of ``value`` that has the regular ``shape``; null when it has another."""
-    return F.nullif(F.regexp_extract(value, "(?U)^" + shape, 0), F.lit(""))
+def lines(text: str) -> Column:
+    """``array<string>``: the stripped lines of column ``text`` that are not blank."""
+    return F.array_remove(F.split(F.col(text), r"(?U)^\s+|[^\S\n]*\n\s*|\s+\z"), "")
