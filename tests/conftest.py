@@ -51,3 +51,23 @@ def make_docs(spark, files: dict[str, bytes]):
 
     df = spark.createDataFrame([(p, b) for p, b in files.items()], "path string, content binary")
     return lake.as_documents(df).withColumn("source", F.col("path"))
+
+
+TICKET = ("  SENIAT\nRIF/C.I.: V-1\nRAZON SOCIAL: ANA\nFACTURA: {n}\nFECHA: 01-04-2026  HORA: 10:00\n"
+          "ZELLE   Bs 10,00\nTOTAL   Bs 10,00\nMH  Z1\n")
+
+
+def add_lake_files(spark, root: str, files: dict[str, bytes]) -> None:
+    """Append made-up objects to the listing ``lake_files`` under ``root``, as one more part file."""
+    from datetime import datetime
+
+    rows = [(path, datetime(2026, 4, 1), len(content), content) for path, content in files.items()]
+    (spark.createDataFrame(rows, "path string, modification_time timestamp, length bigint, content binary")
+     .coalesce(1).write.mode("append").parquet(f"{root}/lake_files.parquet"))
+
+
+def write_table(spark, root: str, name: str, rows: list[tuple], schema: str) -> None:
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/{name}.parquet")
+
+
+LEDGER_SCHEMA = "source string, feed string, run_id string, marked_at timestamp"

@@ -14,7 +14,7 @@ RUN = datetime(2026, 4, 1, 12, 0, 0)
 
 
 def workbook(rows: list[list], date_cells: set[tuple[int, int]] = frozenset()) -> bytes:
-    """A minimal XLSX: inline strings, numbers, booleans and date-styled serials."""
+    """A minimal XLSX: inline strings, numbers, booleans, date-styled serials and empty cells (``...``)."""
     def col(i):
         s = ""
         i += 1
@@ -29,7 +29,9 @@ def workbook(rows: list[list], date_cells: set[tuple[int, int]] = frozenset()) -
             ref = f"{col(c)}{r}"
             if v is None:
                 continue
-            if isinstance(v, bool):
+            if v is ...:
+                cells.append(f'<c r="{ref}"/>')
+            elif isinstance(v, bool):
                 cells.append(f'<c r="{ref}" t="b"><v>{int(v)}</v></c>')
             elif isinstance(v, (int, float)):
                 style = ' s="1"' if (r - 1, c) in date_cells else ""
@@ -85,10 +87,10 @@ def test_settlements_reject_bad_cell(spark):
 def test_batch_details_truthiness(spark):
     header = [f"h{i}" for i in range(15)]
     base = [7, "01-04-2026", "10:00", "COMPRA", "R1", "5519****", "CREDITO", "A1", 10.0, 9.8, "1,5%", 0.15, "0,5%", 0.05]
-    data = workbook([header, base + [False], base + ["NO"]])
+    data = workbook([header, *(base + [flag] for flag in (False, "NO", ..., "", 0, 1))])
     good, _ = tabular.parse_feed(make_docs(spark, {"A/2026/04/01/detalles_lote_1.xlsx": data}), "UBIIDET", RUN)
-    rows = good.orderBy("reversada").collect()
-    assert [r.reversada for r in rows] == [False, True]
+    rows = good.collect()
+    assert [r.reversada for r in rows] == [False, True, False, False, False, True]
     assert str(rows[0].fecha) == "2026-04-01"
 
 
@@ -99,9 +101,11 @@ def test_megasoft_header_search(spark):
     with_header = workbook([["title"], ["x"], ["y"], header, row, row])
     good, _ = tabular.parse_feed(make_docs(spark, {"A/2026/03/05/TRANSACCIONES_1.xlsx": with_header}), "MEGA", RUN)
     assert good.count() == 2
+    assert "Window" not in good._jdf.queryExecution().toString() and "Exchange" not in good._jdf.queryExecution().toString()
     without = workbook([["title"], row])
-    good2, _ = tabular.parse_feed(make_docs(spark, {"A/2026/03/05/TRANSACCIONES_2.xlsx": without}), "MEGA", RUN)
-    assert good2.count() == 0
+    both = {"A/2026/03/05/TRANSACCIONES_1.xlsx": with_header, "A/2026/03/05/TRANSACCIONES_2.xlsx": without}
+    good2, _ = tabular.parse_feed(make_docs(spark, both).coalesce(1), "MEGA", RUN)
+    assert [r.filename[-6] for r in good2.collect()] == ["1", "1"]
 
 
 def test_megasoft_integer_text(spark):
@@ -188,3 +192,16 @@ def test_processor_json_needs_a_whole_array_of_objects(spark):
     texts = {"a": f"[{one}, {one}]", "b": f"[{one}, {one}", "c": f"[{one}, 3]", "d": "[]", "e": ""}
     good, _ = tabular.parse_feed(make_docs(spark, {f"{k}/2026/01/01/export.json": t.encode() for k, t in texts.items()}), "CREDICARD", RUN)
     assert [(r.etiqueta, r.monto) for r in good.collect()] == [("A", 1234.5)] * 2
+
+
+def test_delivery_orders(spark):
+    """Two header rows, blank first cells, blank numbers and a bad one (made-up orders)."""
+    from tillstream import schemas
+    kinds = {"str": "x", "double": 1.5, "long": 3, "date": "01-04-2026", "date_or_null": "01-04-2026", "truthy": True}
+    order = [kinds[kind] for _, kind in schemas.PEDIDOSYA_LAYOUT]
+    number = next(i for i, (_, kind) in enumerate(schemas.PEDIDOSYA_LAYOUT) if kind == "double")
+    change = lambda i, value: order[:i] + [value] + order[i + 1:]
+    data = workbook([["h"], ["h"], order, change(0, " "), change(0, None), change(number, " "), change(number, "n/a")])
+    good, rejects = tabular.parse_feed(make_docs(spark, {"A/2026/04/01/orderDetails.xlsx": data}), "PDYA", RUN)
+    assert [r[number] for r in good.collect()] == [1.5, None]
+    assert [(r.level, r.row_no) for r in rejects.collect()] == [("row", 6)]

@@ -13,6 +13,7 @@ import re
 import sys
 
 import pyarrow as pa
+import pyarrow.compute
 
 CHUNK = 2000
 
@@ -116,3 +117,19 @@ def _parts(payload):
 def mime_nodes(batches):
     """Nodes of MIME trees as ``part_path, json``."""
     return _records(batches, _parts, {"part_path": pa.list_(pa.int32()), "json": pa.string()})
+
+
+def below_header(batches, title):
+    """Add ``below_header`` to sheet rows: whether an earlier row of the sheet has ``title`` in its first cell.
+
+    The rows of a sheet arrive in order and in one task, so one flag per sheet is all there is to remember.
+    """
+    found = False
+    for batch in batches:
+        flags = []
+        for number, cells in zip(batch["row_no"].to_pylist(), pa.compute.list_slice(batch["cells"], 0, 1).to_pylist()):
+            if not number:
+                found = False
+            flags.append(found)
+            found = found or bool(cells and cells[0] and (cells[0]["value"] or "").strip() == title)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(flags, pa.bool_())], names=[*batch.schema.names, "below_header"])

@@ -14,7 +14,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,18 +28,23 @@ cloudpickle.register_pickle_by_value(exports)
 
 LINEAGE = ["etiqueta", "filename", "gmail_msg_id"]
 KEY_COLUMNS = ["source", "etiqueta", "filename", "gmail_msg_id"]
-
+#: First cell of the header row of gateway workbooks; whatever stands above it is no data.
+GATEWAY_HEADER = "Fecha Transacción"
 
 
 def _sheet_output_schema(keys: list[str]) -> T.StructType:
     return T.StructType([T.StructField(k, T.StringType()) for k in keys]
-                        + list(schemas.SHEET_ROWS.fields[1:]) + [T.StructField("width", T.IntegerType()), T.StructField("error", T.StringType())])
+                        + list(schemas.SHEET_ROWS.fields[1:]) + [T.StructField("width", T.IntegerType()), T.StructField("error", T.StringType()),
+                                                     T.StructField("below_header", T.BooleanType())])
 
 
 def expand_sheets(docs: DataFrame, keys: list[str]) -> DataFrame:
-    """First-sheet rows of each workbook with the ``keys`` columns copied, plus ``error`` for rejects."""
+    """First-sheet rows of each workbook with the ``keys`` columns copied, plus ``error`` for rejects.
+
+    ``below_header`` marks the rows below the one that starts with ``GATEWAY_HEADER``.
+    """
     return (docs.select(*[F.col(k).cast("string") for k in keys], "content")
-            .mapInArrow(xlsx.sheet_batches, _sheet_output_schema(keys)))
+            .mapInArrow(lambda batches: exports.below_header(xlsx.sheet_batches(batches), GATEWAY_HEADER), _sheet_output_schema(keys)))
 
 
 def sheet_rows(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -99,7 +104,7 @@ def _cell_value(i: int, typ: str, blank_numeric_null: bool) -> tuple[Column, Col
         err = (~absent & val.isNull()) if typ == "date" else no_error
         return val, err
     if typ == "truthy":
-        val = (F.when(absent, F.lit(None).cast("boolean"))
+        val = (F.when(absent, F.lit(False))
                .when(is_bool, v == "True")
                .when(is_num, v.try_cast("double") != 0)
                .when(is_str, v != "")
@@ -113,21 +118,23 @@ def project_cells(rows: DataFrame, layout, feed: str, run_ts: datetime,
     """Cast sheet rows to typed columns by position; a failed cast or a short row rejects the row.
 
     Values and per-cell errors are computed once in one projection; the row filter reads the errors.
+    Workbooks that could not be read, rows with an ``error``, are rejects of their own level.
     """
     exprs = [_cell_value(i, typ, blank_numeric_null) for i, (_, typ) in enumerate(layout)]
     names = [name for name, _ in layout]
     failed = F.filter(F.array(*[F.when(err, F.lit(name)) for name, (_, err) in zip(names, exprs)]),
                       lambda x: x.isNotNull())
+    unread = F.col("error").isNotNull()
     short = F.col("width") < len(layout)
     typed = rows.select("*", *[val.alias(name) for name, (val, _) in zip(names, exprs)],
-                        F.when(short, F.array(F.lit("short row"))).otherwise(failed).alias("_errors"))
+                        F.when(short | unread, F.array(F.lit("row"))).otherwise(failed).alias("_errors"))
     good = (typed.filter(F.size("_errors") == 0)
             .select(*names, *LINEAGE, F.lit(run_ts).cast("timestamp").alias("processed_at")))
-    reason = F.when(short, F.concat(F.lit("short row: "), F.col("width").cast("string"),
+    reason = F.when(unread, F.col("error")).when(short, F.concat(F.lit("short row: "), F.col("width").cast("string"),
                                     F.lit(f" cells, {len(layout)} needed"))) \
         .otherwise(F.concat(F.lit("bad cell: "), F.concat_ws(", ", "_errors")))
     rejects = (typed.filter(F.size("_errors") > 0)
-               .select(F.lit(feed).alias("feed"), F.col("source"), F.lit("row").alias("level"),
+               .select(F.lit(feed).alias("feed"), F.col("source"), F.when(unread, "file").otherwise("row").alias("level"),
                        F.col("row_no").cast("bigint").alias("row_no"), reason.alias("reason")))
     return good, rejects
 
@@ -137,12 +144,6 @@ def _first_cell_absent() -> Column:
     return first.isNull() | first["kind"].isNull()
 
 
-def _file_rejects(expanded: DataFrame, feed: str) -> DataFrame:
-    return (expanded.filter(F.col("error").isNotNull())
-            .select(F.lit(feed).alias("feed"), "source", F.lit("file").alias("level"),
-                    F.lit(None).cast("bigint").alias("row_no"), F.col("error").alias("reason")))
-
-
 WORKBOOK_FEEDS = ("UBII", "UBIIDET", "PDYA", "MEGA")
 
 
@@ -155,25 +156,18 @@ def parse_workbook_feed(docs: DataFrame, code: str, run_ts: datetime,
     """
     if expanded is None:
         expanded = expand_sheets(docs, KEY_COLUMNS)
-    rows = expanded.filter(F.col("error").isNull())
+    wanted = ~_first_cell_absent()
     if code in ("UBII", "UBIIDET"):
-        rows = rows.filter((F.col("row_no") > 0) & ~_first_cell_absent())
+        wanted &= F.col("row_no") > 0
     elif code == "PDYA":
         first = F.get(F.col("cells"), F.lit(0))
         blank = (first["kind"] == "string") & (tx.ustrip(first["value"]) == "")
-        rows = rows.filter((F.col("row_no") > 1) & ~_first_cell_absent() & ~F.coalesce(blank, F.lit(False)))
+        wanted &= (F.col("row_no") > 1) & ~F.coalesce(blank, F.lit(False))
     elif code == "MEGA":
-        first = F.get(F.col("cells"), F.lit(0))
-        is_header = ~_first_cell_absent() & (tx.ustrip(first["value"]) == "Fecha Transacción")
-        per_file = Window.partitionBy("source")
-        rows = (rows.withColumn("_header", F.min(F.when(is_header, F.col("row_no"))).over(per_file))
-                .filter(F.col("_header").isNotNull() & (F.col("row_no") > F.col("_header"))
-                        & ~_first_cell_absent())
-                .drop("_header"))
+        wanted &= F.col("below_header")
     layout = {"UBII": schemas.UBII_SETTLEMENT_LAYOUT, "UBIIDET": schemas.UBII_TRANSACTION_LAYOUT,
               "PDYA": schemas.PEDIDOSYA_LAYOUT, "MEGA": schemas.MEGASOFT_LAYOUT}[code]
-    good, row_rejects = project_cells(rows, layout, code, run_ts, blank_numeric_null=(code == "PDYA"))
-    return good, _file_rejects(expanded, code).unionByName(row_rejects)
+    return project_cells(expanded.filter(F.col("error").isNotNull() | wanted), layout, code, run_ts, blank_numeric_null=(code == "PDYA"))
 
 
 # --------------------------------------------------------------------------------------------

@@ -76,13 +76,15 @@ def _load_files(wh: Warehouse, pending: DataFrame, contents: DataFrame, codes: l
     """
     staged = wh.path("_staging_files", run_id)
     if codes:
-        docs = routing.classify_files(lake.as_documents(contents)).withColumn("source", F.col("path"))
-        balance(docs).write.partitionBy("feed").mode("overwrite").parquet(staged)
+        docs = balance(routing.classify_files(lake.as_documents(contents)).withColumn("source", F.col("path")))
+        docs.write.partitionBy("feed").mode("overwrite").parquet(staged)
+
+        file_schema = docs.drop("feed").schema
 
     counts = {}
     for code in codes:
         feed = schemas.FEED_BY_CODE[code]
-        docs = wh.spark.read.parquet(f"{staged}/feed={code}")
+        docs = wh.spark.read.schema(file_schema).parquet(f"{staged}/feed={code}")
         good, rejects = staged_parse(wh, docs, code, run_id, run_ts, code)
         records, rejected_files = wh.write(good, feed.table, run_id, feed.schema), 0
         if code not in ("FACT", "NC", "REPZ"):
@@ -96,6 +98,11 @@ def _load_files(wh: Warehouse, pending: DataFrame, contents: DataFrame, codes: l
     return counts
 
 
+def landed_files(wh: Warehouse, label: str | None = None, date: str | None = None) -> DataFrame:
+    """Attachments that ingests into ``wh`` have landed; a label or day reads only its own partitions."""
+    return lake.only(wh.table("lake_landed", schemas.LANDED), label, date)
+
+
 def _rejected_files(wh: Warehouse, codes: list[str], run_id: str) -> DataFrame:
     """``path, feed`` of the files that a run rejected as a whole."""
     out = wh.spark.createDataFrame([], "path string, feed string")
@@ -123,10 +130,10 @@ def process_lake(spark: SparkSession, root: str, warehouse: str, run_ts: datetim
         return spark.createDataFrame([], REPORT_SCHEMA)
     listing = files if files is not None else lake.lake_listing(spark, root)
     # attachments that an ingest into this warehouse has landed are part of the lake
-    listing = listing.select(*lake.LISTING_COLUMNS).unionByName(
-        wh.table("lake_landed", schemas.LANDED).select(*lake.LISTING_COLUMNS))
+    listing = (lake.scan_lake(listing, label, date).select(*lake.LISTING_COLUMNS)
+               .unionByName(landed_files(wh, label, date).select(*lake.LISTING_COLUMNS)))
     codes = routing.resolve_feeds(feeds)
-    classified = routing.classify_files(lake.scan_lake(listing, label, date)).filter(F.col("feed").isin(codes))
+    classified = routing.classify_files(lake.with_path_parts(listing)).filter(F.col("feed").isin(codes))
     done = wh.ledger().select(F.col("source").alias("path"), "feed")
     if use_input_ledger:
         done = done.unionByName(lake.read_table(spark, root, "load_ledger").select(F.col("source").alias("path"), "feed"))
@@ -194,16 +201,23 @@ def run_rejects(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def lake_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Every failure a lake run would meet on the files it parses, without writing anything."""
+    """Every failure a lake run would meet on the files it parses, without loading anything.
+
+    The workbooks of all feeds are expanded together, once, into a table in the shared folder. JSON exports
+    and printed documents have no rejects, so they are not read.
+    """
     classified = L.classified_files(spark, root).filter(F.col("feed").isNotNull())
     done = lake.read_table(spark, root, "load_ledger").select(F.col("source").alias("path"), "feed").distinct()
     todo = classified.join(done, ["path", "feed"], "left_anti")
     ts = session.utc_now()
-    out = None
-    for code in ("UBII", "UBIIDET", "PDYA", "MEGA", "CREDICARD", "PLATCO"):
-        docs = lake.as_documents(todo.filter(F.col("feed") == code).drop("basename", "etiqueta", "file_date"))
-        _, rejects = tabular.parse_feed(docs.withColumn("source", F.col("path")), code, ts)
-        out = rejects if out is None else out.unionByName(rejects)
+    docs = lake.as_documents(todo.drop("basename", "etiqueta", "file_date")).withColumn("source", F.col("path"))
+    sheets = session.work_dir(spark, "rejects")
+    workbooks = balance(docs.filter(F.col("feed").isin(*tabular.WORKBOOK_FEEDS)))
+    tabular.expand_sheets(workbooks, [*tabular.KEY_COLUMNS, "feed"]).write.partitionBy("feed").parquet(sheets)
+    expanded = spark.read.parquet(sheets)
+    _, out = tabular.parse_feed(docs.filter(F.col("feed") == "PLATCO"), "PLATCO", ts)
+    for code in tabular.WORKBOOK_FEEDS:
+        out = out.unionByName(tabular.parse_feed(docs, code, ts, expanded.filter(F.col("feed") == code))[1])
     return out
 
 
@@ -243,27 +257,34 @@ def _extension_ok(name) -> F.Column:
     return cond
 
 
-def landing_plan(spark: SparkSession, root: str, run_ts: datetime, wanted: list[str] | None = None,
-                 extra_ledger: DataFrame | None = None, landed: DataFrame | None = None) -> DataFrame:
-    """Attachments of messages pending for ingest with their lake path and landing outcome.
-
-    First writer wins per path: the smallest message id (then attachment id) among new candidates;
-    other candidates are ``existing`` when their bytes equal the winner's, else ``rejected``. A path
-    already in the lake is ``existing`` with equal bytes and ``rejected`` otherwise.
-    """
+def new_attachments(spark: SparkSession, root: str, run_ts: datetime, wanted: list[str] | None = None,
+                    extra_ledger: DataFrame | None = None) -> DataFrame:
+    """Attachments of messages pending for ingest with their lake ``path``, bytes and digest ``sha``."""
     pend = MB.pending_messages(spark, root, [MB.INGEST_FEED], wanted, extra_ledger)
     msgs = MB.messages(spark, root).join(pend.select("msg_id", "etiqueta"), "msg_id")
     heads = mail.message_headers(msgs, run_ts).select("msg_id", "msg_date")
     atts = (mail.attachment_parts(mail.flatten_parts(msgs)).filter(_extension_ok(F.col("filename")))
             .join(msgs.select("msg_id", "etiqueta"), "msg_id").join(heads, "msg_id"))
     atts = atts.withColumn("path", mail.lake_path(F.col("etiqueta"), F.col("msg_date"), F.col("filename")))
-    with_bytes = mail.attach_payloads(atts, MB.blobs(spark, root)).withColumn(
-        "sha", F.when(F.col("content").isNotNull(), F.sha2("content", 256)))
-    existing = lake.lake_listing(spark, root).select("path", F.sha2("content", 256).alias("lake_sha"))
-    if landed is not None:
-        existing = existing.unionByName(landed.select("path", F.sha2("content", 256).alias("lake_sha")))
-    existing = existing.dropDuplicates(["path"])
-    j = with_bytes.join(existing, "path", "left")
+    return mail.attach_payloads(atts, MB.blobs(spark, root)).select(
+        "msg_id", "attachment_id", "path", "etiqueta", "filename", "content",
+        F.when(F.col("content").isNotNull(), F.sha2("content", 256)).alias("sha"))
+
+
+def lake_digests(objects: DataFrame, paths: DataFrame) -> DataFrame:
+    """``path`` and ``sha`` of those lake ``objects`` that ``paths`` names; the bytes of others are not hashed."""
+    return (objects.join(paths.select("path").distinct(), "path", "left_semi")
+            .select("path", F.sha2("content", 256).alias("sha")).dropDuplicates(["path"]))
+
+
+def landing_plan(attachments: DataFrame, existing: DataFrame) -> DataFrame:
+    """Landing outcome of ``attachments``, given ``path`` and ``sha`` of what the lake holds at their paths.
+
+    First writer wins per path: the smallest message id (then attachment id) among new candidates;
+    other candidates are ``existing`` when their bytes equal the winner's, else ``rejected``. A path
+    already in the lake is ``existing`` with equal bytes and ``rejected`` otherwise.
+    """
+    j = attachments.join(existing.withColumnRenamed("sha", "lake_sha"), "path", "left")
     w = Window.partitionBy("path").orderBy("msg_id", "attachment_id")
     candidates = j.filter(F.col("content").isNotNull() & F.col("lake_sha").isNull())
     first = candidates.withColumn("_rank", F.row_number().over(w)).withColumn(
@@ -285,12 +306,37 @@ def landing_plan(spark: SparkSession, root: str, run_ts: datetime, wanted: list[
 def land_attachments(spark: SparkSession, root: str, run_ts: datetime | None = None,
                      wanted: list[str] | None = None) -> DataFrame:
     """Landing outcome of every attachment of pending labelled messages (nothing is written)."""
-    plan = landing_plan(spark, root, run_ts or session.utc_now(), wanted)
+    attachments = new_attachments(spark, root, run_ts or session.utc_now(), wanted)
+    plan = landing_plan(attachments, lake_digests(lake.lake_listing(spark, root), attachments))
     return plan.select("msg_id", "attachment_id", "path",
                        F.when(F.col("content").isNotNull(), F.length("content").cast("bigint")).alias("size"),
                        "outcome", "reason")
 
 
+ATTACHMENTS = schemas.parse_schema("msg_id string, attachment_id string, path string, etiqueta string, filename string, "
+                                   "content binary, sha string")
+PLANNED = schemas.parse_schema("msg_id string, attachment_id string, path string, etiqueta string, filename string, "
+                               "content binary, outcome string, reason string")
+
+
+def _known_digests(wh: Warehouse, objects: DataFrame, attachments: DataFrame, run_id: str) -> DataFrame:
+    """Digests of the lake objects at the paths of ``attachments``.
+
+    Each object is hashed once in its life: the digests are kept in the warehouse and later runs look them
+    up. Landed attachments are objects too. When no path is new, no bytes are read at all.
+    """
+    objects = objects.select("path", "content").unionByName(landed_files(wh).select("path", "content"))
+    known = wh.table("lake_digests", schemas.DIGESTS)
+    targets = attachments.select("path").distinct()
+    unknown = targets.join(objects.select("path"), "path", "left_semi").join(known, "path", "left_anti")
+    if wh.write(unknown, "_staging_unknown", run_id):
+        found = wh.table_run("_staging_unknown", run_id, schemas.parse_schema("path string"))
+        wh.write(lake_digests(objects, found), "lake_digests", run_id, schemas.DIGESTS)
+        known = known.unionByName(wh.table_run("lake_digests", run_id, schemas.DIGESTS))
+        wh.discard("_staging_unknown", run_id)
+    return known.join(targets, "path", "left_semi").dropDuplicates(["path"])
+
+
 INGEST_REPORT = ("uploaded bigint, existing bigint, rejected bigint, alerts_parsed bigint, "
                  "alerts_loaded bigint, messages_marked bigint")
 
@@ -304,15 +350,15 @@ def ingest_mailbox(spark: SparkSession, root: str, warehouse: str, run_ts: datet
     if wh.is_committed(run_id):
         return spark.createDataFrame([(0,) * 6], INGEST_REPORT)
     own_ledger = wh.ledger()
-    landed = wh.table("lake_landed", schemas.LANDED)
-    plan = landing_plan(spark, root, run_ts, wanted, own_ledger, landed)
-    staged = wh.path("_staging_landing", run_id)
-    plan.write.mode("overwrite").parquet(staged)
-    plan = spark.read.parquet(staged)
+    wh.write(new_attachments(spark, root, run_ts, wanted, own_ledger), "_staging_attachments", run_id)
+    attachments = wh.table_run("_staging_attachments", run_id, ATTACHMENTS)
+    plan = landing_plan(attachments, _known_digests(wh, lake.lake_listing(spark, root), attachments, run_id))
+    wh.write(plan, "_staging_landing", run_id)
+    plan = wh.table_run("_staging_landing", run_id, PLANNED)
     uploads = plan.filter(F.col("outcome") == "uploaded").select(
         "path", F.lit(run_ts).cast("timestamp").alias("modification_time"),
         F.length("content").cast("bigint").alias("length"), "content")
-    wh.write(uploads, "lake_landed", run_id, schemas.LANDED)
+    wh.write(lake.with_path_parts(uploads), "lake_landed", run_id, schemas.LANDED, schemas.LANDED_PARTITIONS)
     wh.write(plan.filter(F.col("outcome") == "rejected").select(
         F.lit("ingest").alias("feed"), F.concat_ws("/", "msg_id", "attachment_id").alias("source"),
         F.lit("file").alias("level"), F.lit(None).cast("bigint").alias("row_no"), "reason"),
@@ -331,6 +377,8 @@ def ingest_mailbox(spark: SparkSession, root: str, warehouse: str, run_ts: datet
     outcome_counts = {r["outcome"]: r["n"] for r in plan.groupBy("outcome").agg(F.count("*").alias("n")).collect()}
     row = (outcome_counts.get("uploaded", 0), outcome_counts.get("existing", 0), outcome_counts.get("rejected", 0),
            loaded, loaded, n_marked)
+    wh.discard("_staging_attachments", run_id)
+    wh.discard("_staging_landing", run_id)
     return spark.createDataFrame([row], INGEST_REPORT)
 
 

@@ -248,7 +248,14 @@ memo string, etiqueta string, gmail_msg_id string, processed_at timestamp
 
 SHEET_ROWS = parse_schema("path string, row_no int, cells array<struct<kind:string,value:string>>")
 
-LANDED = parse_schema("path string, modification_time timestamp, length bigint, content binary")
+# Attachments stored in the lake; the last two columns are the table's partitions.
+LANDED = parse_schema("path string, modification_time timestamp, length bigint, content binary, etiqueta string, file_date date")
+LANDED_PARTITIONS = ("etiqueta", "file_date")
+
+# Digests of lake objects that attachments were compared with.
+DIGESTS = parse_schema("path string, sha string")
+
+ARRIVALS = parse_schema("etiqueta string, file_date date, feed string, files bigint, bytes bigint")
 
 LEDGER = parse_schema("source string, feed string, run_id string, marked_at timestamp")
 

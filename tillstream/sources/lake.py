@@ -102,9 +102,13 @@ def scan_lake(files: DataFrame, label: str | None = None, date: str | None = Non
 
     A date without a label matches that day under every label.
     """
-    df = with_path_parts(files)
+    return only(with_path_parts(files), label, date)
+
+
+def only(files: DataFrame, label: str | None = None, date: str | None = None) -> DataFrame:
+    """Files with the given ``etiqueta`` (case ignored) and ``file_date``; without arguments all of them."""
     if label is not None:
-        df = df.filter(F.col("etiqueta") == F.lit(label.upper()))
+        files = files.filter(F.col("etiqueta") == F.lit(label.upper()))
     if date is not None:
-        df = df.filter(F.col("file_date") == F.to_date(F.lit(date)))
-    return df
+        files = files.filter(F.col("file_date") == F.to_date(F.lit(date)))
+    return files
