@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -29,3 +33,31 @@ def test_texts_that_share_an_id_or_have_none_are_judged_apart(spark, sf001):
     frame = spark.createDataFrame([*rows, (1, "too short")], "doc_id long, text string")
     kept = corpus_pipeline.drop_near_copies(spark, corpus_pipeline.reject_repetitive(spark, frame, sf001), sf001)
     assert sorted(r.text[0] for r in kept.collect()) == list("abcdef")
+
+
+def test_any_columns_ids_and_repeated_rows(spark, scratch):
+    """Columns named like those of the stages, rows without ids, copies of them, and no rows at all (made-up texts)."""
+    def text(name, n=80):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    names = ["found_key", "_apart", "row", "copy", "size", "rank", "node", "piece", "shingles", "set_id", "target"]
+    schema = "doc_id long, text string, lang string, source string, n_chars int, " + ", ".join(f"{n} string" for n in names)
+    rows = [(None, text(f"{s}{i}"), "en", s, 1) for s in "abc" for i in range(60)] + [(None, text("copy"), None, None, 1)] * 5
+    rows += [(7, text("seven"), "en", "a", 1)] * 3 + [(None, None, None, None, None)] * 2
+    docs = spark.createDataFrame([(*r, *names) for r in rows], schema)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, text("a1", 20))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    unique = corpus_pipeline.drop_near_copies(spark, docs, scratch)
+    assert unique.filter("text is not null").count() == 182 and unique.filter(F.col("text").startswith("copy")).count() == 1
+
+    before = set(Path(spark.conf.get("spark.checkpoint.dir")).glob("tillstream/*/*"))
+    out = corpus_pipeline.run(spark, scratch)
+    assert out.columns == [*docs.columns, "shard"] and out.filter(F.col("text").startswith("a10 ")).count() == 0
+    assert {r.source for r in out.select("source").distinct().collect()} >= {"a", "b", "c"}
+    assert {tuple(r) for r in out.select(*names).distinct().collect()} == {tuple(names)}
+    left = set(Path(spark.conf.get("spark.checkpoint.dir")).glob("tillstream/*/*")) - before
+    assert [p.parent.name for p in left] == ["pipeline"]
+
+    docs.limit(0).write.parquet(f"{scratch}/none/documents.parquet")
+    spark.read.parquet(f"{scratch}/benchmark.parquet").write.parquet(f"{scratch}/none/benchmark.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0

@@ -120,12 +120,14 @@ def test_decontamination_tolerates_replaced_words(spark, docs, no_docs):
 
 
 def test_decontamination_finds_every_pattern_of_replaced_words(spark):
-    """Two words may be replaced in a stretch of 13, or in a whole item of 10 to 12, wherever they stand."""
-    items = {n: [f"w{n}x{i}" for i in range(n)] for n in (9, 10, 11, 12, 13, 40)}
+    """Two words may be replaced in a stretch of 13, or in a whole item of 10 to 12, wherever they stand; none in shorter ones."""
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in (4, 5, 6, 9, 10, 11, 12, 13, 40)}
     replaced = lambda n, gone: " ".join("other" if i in gone else w for i, w in enumerate(items[n]))
     found = [(n, replaced(n, gone)) for n in (10, 11, 12, 13) for gone in itertools.combinations(range(n), 2)]
     found += [(40, replaced(40, range(start, 40, 5))) for start in range(5)]
-    clean = [replaced(n, gone) for n in (10, 13) for gone in itertools.combinations(range(n), 3)] + [replaced(9, ())]
+    found += [(n, f"before {replaced(n, ())} after") for n in (5, 6, 9)]
+    clean = [replaced(n, gone) for n in (10, 13) for gone in itertools.combinations(range(n), 3)] + [replaced(4, ())]
+    clean += [replaced(n, (gone,)) for n in (5, 6, 9) for gone in range(n)]
     bench = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
     frame = spark.createDataFrame(list(enumerate([t for _, t in found] + clean)), "doc_id long, text string")
     got = {r.doc_id: r.item_ids for r in decontamination.leaked_items(frame, bench).collect()}

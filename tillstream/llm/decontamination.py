@@ -22,8 +22,10 @@ from tillstream.sources.lake import read_table
 #: 1: the word counts, 0: any word will do. Wherever two of ``SHORTEST`` words are replaced, one of the masks
 #: still fits somewhere between; ``AGREEMENT`` allows no more than two in any stretch.
 MASKS = ("1111011", "1111101", "11001111", "101010111", "110110011")
-#: Words of the shortest item that is looked for.
+#: Words of the shortest item that is still found with replaced words. Shorter ones must stand there word for word.
 SHORTEST = 10
+#: Items of fewer words are everyday phrases and no evidence of a leak.
+FEWEST = 5
 STRETCH = 13
 AGREEMENT = 0.8
 
@@ -31,10 +33,10 @@ AGREEMENT = 0.8
 BETWEEN = ~arrays.table_of(b"abcdefghijklmnopqrstuvwxyz0123456789" + bytes(range(128, 256)))
 
 
-def _seeds(words: arrays.Pieces) -> tuple[np.ndarray, np.ndarray]:
+def _seeds(words: arrays.Pieces, masks: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Word index and hash of every mask at every place where it fits into a text."""
     places, hashes = [], []
-    for number, mask in enumerate(MASKS):
+    for number, mask in enumerate(masks):
         at = words.windows(len(mask))
         total = np.full(len(at), number, np.uint64)
         for place, counts in enumerate(mask):
@@ -49,29 +51,32 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values))
 
 
-def _benchmark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, last, data, offsets in arrays.slices(batch["text"]):
-            words = arrays.Pieces(arrays.LOWER[data], offsets, BETWEEN)
-            at, seed = _seeds(words)
-            order = np.argsort(at, kind="stable")
-            at, seed = at[order], seed[order]
-            ends = np.searchsorted(at, words.first)
-            yield pa.RecordBatch.from_arrays(
-                [batch["item_id"].slice(first, last - first), _lists(words.hash.view(np.int64), words.first),
-                 _lists((at - words.first[words.row[at]]).astype(np.int32), ends), _lists(seed.view(np.int64), ends)],
-                names=["item_id", "item", "item_at", "seed"])
-
-
-def _regions(wanted: KeyFilter):
+def _benchmark(masks: tuple[str, ...]):
+    """Map task: the words of each item and its seeds."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, offsets in arrays.slices(batch["text"]):
+                words = arrays.Pieces(arrays.LOWER[data], offsets, BETWEEN)
+                at, seed = _seeds(words, masks)
+                order = np.argsort(at, kind="stable")
+                at, seed = at[order], seed[order]
+                ends = np.searchsorted(at, words.first)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["item_id"].slice(first, last - first), _lists(words.hash.view(np.int64), words.first),
+                     _lists((at - words.first[words.row[at]]).astype(np.int32), ends), _lists(seed.view(np.int64), ends)],
+                    names=["item_id", "item", "item_at", "seed"])
+    return run
+
+
+def _regions(wanted: KeyFilter, masks: tuple[str, ...]):
     """Map task: stretches of a document around seeds that the benchmark may hold."""
-    margin = STRETCH - min(map(len, MASKS))
+    margin = STRETCH - min(map(len, masks))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in arrays.slices(batch["text"]):
                 words = arrays.Pieces(arrays.LOWER[data], offsets, BETWEEN)
-                at, seed = _seeds(words)
+                at, seed = _seeds(words, masks)
                 hit = wanted.may_hold(seed)
                 at, seed = at[hit], seed[hit]
                 order = np.argsort(at, kind="stable")
@@ -112,7 +117,8 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begin, end = max(0, shift), min(len(words), len(item) + shift)
             equal = np.concatenate([[0], np.cumsum(words[begin:end] == item[begin - shift:end - shift])])
             size = min(STRETCH, len(item))
-            if end - begin >= size and (equal[size:] - equal[:-size]).max() >= AGREEMENT * size:
+            needed = AGREEMENT * size if size >= SHORTEST else size
+            if end - begin >= size and (equal[size:] - equal[:-size]).max() >= needed:
                 kept.append(i)
                 agreed.append(int(equal[-1]))
         yield pa.RecordBatch.from_arrays(
@@ -125,14 +131,18 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns one row per leaking ``doc_id``: ``n_items``, ``item_ids`` (sorted) and ``n_words``, the most
     words that agree in one place. Clean documents do not appear. Items of fewer than ``SHORTEST`` words
-    cannot be told from common phrases and are never reported; null texts have no words. Items with
-    equal texts are all reported, repeated rows once. Other columns are ignored.
+    count where they stand word for word, those of fewer than ``FEWEST`` never; null texts have no words.
+    Items with equal texts are all reported, repeated rows once. Other columns are ignored.
     """
-    items = stored(benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-                   .mapInArrow(_benchmark, "item_id long, item array<long>, item_at array<int>, seed array<long>")
-                   .filter(F.size("item") >= SHORTEST), "decontamination")
+    benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
+    # one mask for each length of short items that there is
+    n_words = F.regexp_count(F.col("text"), F.lit("[A-Za-z0-9\\x80-\\x{10FFFF}]+"))
+    short = benchmark.select(n_words.alias("n")).filter(F.col("n").between(FEWEST, SHORTEST - 1)).distinct().collect()
+    masks = (*MASKS, *("1" * n for n in sorted(row["n"] for row in short)))
+    items = stored(benchmark.mapInArrow(_benchmark(masks), "item_id long, item array<long>, item_at array<int>, seed array<long>")
+                   .filter(F.size("item") >= FEWEST), "decontamination")
     seeds = items.select("item_id", F.explode(F.arrays_zip("item_at", "seed")).alias("s")).select("item_id", "s.item_at", "s.seed").distinct()
-    regions = text_column(docs).mapInArrow(_regions(KeyFilter(seeds, "seed", 1 << 25)), "doc_id long, words array<long>, at array<int>, seed array<long>")
+    regions = text_column(docs).mapInArrow(_regions(KeyFilter(seeds, "seed", 1 << 25), masks), "doc_id long, words array<long>, at array<int>, seed array<long>")
     regions = stored(regions.withColumn("region", F.monotonically_increasing_id()), "decontamination")
     hits = regions.select("region", F.explode(F.arrays_zip("at", "seed")).alias("s")).select("region", "s.at", "s.seed")
     aligned = hits.join(seeds, "seed").select("region", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()

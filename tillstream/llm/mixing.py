@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.tables import stored
+from tillstream.llm.tables import document_number, stored
 from tillstream.sources.lake import read_table
 
 WEIGHTS = (5, 2, 1)
@@ -137,14 +137,15 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copie
     Returns one row per row of ``docs``: ``row`` (all its columns as a struct, so that their names cannot
     clash), ``doc_id``, ``size`` in words (0 for null), ``source_size``, ``target`` (both of its source) and
     ``n_copies``, from 0 to ``max_copies``. The draw depends on ``doc_id`` and ``seed`` alone, so reruns
-    agree; rows that share ``doc_id`` and size are drawn together. A null source counts as a source of its own.
+    agree; rows that share ``doc_id`` and size are drawn together. Rows without an id are drawn by their text.
+    A null source counts as a source of its own.
     """
-    sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
+    sized = docs.select(document_number(F.col("doc_id"), F.col("text")).alias("doc_id"), F.col("source").cast("string").alias("source"),
                         word_count().alias("size"), F.struct("*").alias("row"))
     plan = mixing_plan(stored(sized.drop("row"), "mixing"), weights, max_copies, seed)
     drawn = _sampled() | F.coalesce(F.col("doc_id") == F.col("extra_doc"), F.lit(False))
     copies = F.floor("copies") + drawn.cast("long")
-    return _with_plan(sized, plan).withColumn("rank", _rank(F.col("doc_id"), F.col("copies"), seed)).select("row", "doc_id", "size", F.col("source_size").cast("long").alias("source_size"), "target",
+    return _with_plan(sized, plan).withColumn("rank", _rank(F.col("doc_id"), F.col("copies"), seed)).select("row", F.col("row.doc_id").cast("long").alias("doc_id"), "size", F.col("source_size").cast("long").alias("source_size"), "target",
                                           copies.alias("n_copies"))
 
 

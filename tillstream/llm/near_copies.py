@@ -222,7 +222,7 @@ def near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> DataFram
     buckets = stored(_buckets(sketch), "near-copies")
     pairs = stored(_screened(_candidates(buckets), sketch, percent / 100), "near-copies")
     named = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    sets = stored(_full_sets(docs, sketch, named, length), "near-copies")
+    sets = stored(_full_sets(docs, sketch, named, length).dropDuplicates(["set_id"]), "near-copies")
 
     # first the closest candidate of every set; most groups are whole after that
     ways = pairs.union(pairs.select("b", "a", "estimate")).toDF("a", "b", "estimate")

@@ -123,7 +123,7 @@ def numbered(placed: DataFrame, order: str) -> DataFrame:
 
     Rows are numbered within parts of a shard, and the sizes of the parts before are added.
     """
-    placed = stored(placed.withColumn("part", F.pmod(F.xxhash64(order), F.lit(PARTS))), "sharding")
+    placed = stored(placed.withColumn("part", F.pmod(F.xxhash64(*placed.columns), F.lit(PARTS))), "sharding")
     sizes = placed.groupBy("shard", "part").agg(F.count("*").alias("n"))
     before = stored(sizes.select("shard", "part", (F.sum("n").over(Window.partitionBy("shard").orderBy("part")) - F.col("n")).alias("before")), "sharding")
     own = F.row_number().over(Window.partitionBy("shard", "part").orderBy(order)) - 1

@@ -6,8 +6,12 @@ that they survive the loss of an executor and are computed once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import session
@@ -15,13 +19,48 @@ from tillstream import session
 FILTER_BITS = 1 << 23
 
 
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared folder and return it read back, without its lineage."""
     path = session.work_dir(df.sparkSession, purpose)
+    if (written := _written.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself has written."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
+@contextmanager
+def cleared(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`stored` writes inside the block when it is left.
+
+    For jobs that have written their result by then; a DataFrame that still reads such a table would fail.
+    """
+    outer, written = _written.get(), []
+    _written.set(written)
+    try:
+        yield
+    finally:
+        _written.set(outer)
+        for path in written:
+            remove_made(spark, path)
+
+
+def document_number(doc_id: Column, text: Column) -> Column:
+    """``doc_id``, or for rows without one a number made from the text, above all usual ids.
+
+    Equal texts without an id so count as one document, different ones as several.
+    """
+    return F.coalesce(doc_id.cast("long"), F.xxhash64(text.cast("string")).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62))
+
+
 def text_column(docs: DataFrame) -> DataFrame:
     """The two columns that the text operators read; all others are ignored, whatever their names."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
