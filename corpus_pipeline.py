@@ -7,26 +7,33 @@ through. Stages work on any number of rows, none included.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream import session
 from tillstream.llm import decontamination, mixing, near_copies, repetition, sharding
-from tillstream.llm.tables import stored
+from tillstream.llm.tables import cleared, document_number, remove_made, stored
 from tillstream.sources.lake import read_table
 
 
-def _key(text_hash: Column) -> Column:
-    """Names a row by its id and text, so that texts that share an id, or have none, are judged apart."""
-    return F.xxhash64(F.col("doc_id").cast("long"), text_hash)
+def _key(doc_id: Column, text: Column) -> Column:
+    """Names a row by its id and text, so that texts that share an id are judged apart.
+
+    Rows without an id count by their text: equal ones are one document.
+    """
+    return F.xxhash64(document_number(doc_id, text), F.xxhash64(text.cast("string")))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(_key(F.xxhash64(F.col("text").cast("string"))).alias("doc_id"), "text")
+    return docs.select(_key(docs["doc_id"], docs["text"]).alias("doc_id"), docs["text"])
 
 
 def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    # columns are named through their tables: the documents may have columns of any name
     found = keys.select(F.col("doc_id").alias("found_key")).distinct()
-    return docs.join(found, _key(F.xxhash64(F.col("text").cast("string"))) == F.col("found_key"), "left_anti")
+    return docs.join(found, _key(docs["doc_id"], docs["text"]) == found["found_key"], "left_anti")
 
 
 def reject_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,12 +45,12 @@ def reject_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies by five-word shingles, the one with the smallest id.
 
-    Rows with the same id and text are one document. Rows without an id all stay.
+    Rows with the same id and text are one document, and so are rows without an id that have the same text.
     """
-    copies = near_copies.near_copies(docs, length=5).filter("not kept and doc_id is not null")
-    left = _without(docs, stored(copies.select(_key(F.col("text_hash")).alias("doc_id")), "pipeline"))
-    apart = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return left.withColumn("_apart", apart).dropDuplicates(["doc_id", "text", "_apart"]).drop("_apart")
+    numbered = docs.select(document_number(docs["doc_id"], docs["text"]).alias("doc_id"), docs["text"])
+    copies = near_copies.near_copies(numbered, length=5).filter("not kept")
+    keys = copies.select(F.xxhash64("doc_id", "text_hash").alias("doc_id"))
+    return _without(docs, stored(keys, "pipeline")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,8 +81,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over ``documents``; each result is written and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """All stages over ``documents``; each result is written and read again.
+
+    What a stage has written on its way goes when its result is there, and a result when the next one is.
+    """
+    docs, last = read_table(spark, sf_dir, "documents"), ExitStack()
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), "pipeline")
+        with last, cleared(spark):
+            path = session.work_dir(spark, "pipeline")
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+        last = ExitStack()
+        last.callback(remove_made, spark, path)
     return docs
