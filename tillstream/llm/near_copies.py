@@ -175,7 +175,7 @@ def _left_apart(docs: DataFrame, buckets: DataFrame, sketch: DataFrame, found: D
     """Links between sets that share a bucket but lie in different components.
 
     Every set outside the largest component of its bucket is compared with all sets of the bucket: first
-    by low bits, which tells the sets that may have a partner at all, then those by their full sets.
+    by low bits, which tells the sets that may have a partner at all, then those by halves of their shingles.
     """
     members = (buckets.select("band", "set_id").distinct()
                .join(found.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
@@ -194,10 +194,12 @@ def _left_apart(docs: DataFrame, buckets: DataFrame, sketch: DataFrame, found: D
     a, b = sides(mixed)
     hopeful = stored(a.join(b, may_link, "left_semi").select("a_band", "a").union(b.join(a, may_link, "left_semi").select("band", "b"))
                      .toDF("band", "set_id").distinct(), "near-copies")
-    sets = stored(_full_sets(docs, sketch, hopeful.select("set_id").distinct(), length).distinct(), "near-copies")
-    a, b = sides(stored(mixed.join(hopeful, ["band", "set_id"]).join(sets, "set_id"), "near-copies"))
-    links = a.withColumnRenamed("shingles", "of_a").join(b.withColumnRenamed("shingles", "of_b"), may_link & _similar(percent))
-    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    sets = stored(_full_sets(docs, sketch, hopeful.select("set_id").distinct(), length).dropDuplicates(["set_id"]), "near-copies")
+    # a set lies in many buckets, so these hold it in half the bytes; what agrees there is confirmed on the full sets
+    halves = sets.select("set_id", F.transform("shingles", lambda x: F.shiftright(x, 32).cast("int")).alias("halves"))
+    a, b = sides(stored(mixed.join(hopeful, ["band", "set_id"]).join(halves, "set_id"), "near-copies"))
+    pairs = a.withColumnRenamed("halves", "of_a").join(b.withColumnRenamed("halves", "of_b"), may_link & _similar(percent - 1))
+    return _confirmed(stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "near-copies"), sets, percent)
 
 
 def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
