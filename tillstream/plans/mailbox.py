@@ -132,10 +132,14 @@ def ingest_transfer_alerts(spark: SparkSession, root: str, run_ts: datetime | No
     return alerts.parse_transfer_alerts(alert_inputs(spark, root, pend, wanted), run_ts or session.utc_now())
 
 
-def all_transfers(spark: SparkSession, root: str, wanted: list[str] | None = None) -> DataFrame:
-    """Transfer rows from every labelled message, ignoring ledger and processed mark."""
-    labelled = label_messages(spark, root, wanted)
-    return alerts.parse_transfer_alerts(alert_inputs(spark, root, labelled, wanted), session.utc_now())
+def all_transfers(spark: SparkSession, root: str, wanted: list[str] | None = None, msgs: DataFrame | None = None) -> DataFrame:
+    """Transfer rows from every labelled message, ignoring ledger and processed mark.
+
+    ``msgs`` names other distinct messages than those of the mailbox export.
+    """
+    msgs = messages(spark, root) if msgs is None else msgs
+    labelled = mail.label_messages(msgs, labels(spark, root), site_labels(spark, root, wanted))
+    return alerts.parse_transfer_alerts(alert_inputs(spark, root, labelled, wanted, msgs), session.utc_now())
 
 
 def transfer_payer_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -146,18 +150,15 @@ def transfer_payer_summary(spark: SparkSession, root: str) -> DataFrame:
                  F.countDistinct("etiqueta").alias("sites"), F.countDistinct("banco").alias("banks")))
 
 
-def approx_top_payers(spark: SparkSession, root: str, k: int = 20, min_share: float = 0.0075) -> DataFrame:
-    """Heavy payers: at most ``k`` payers holding at least ``min_share`` of all transfers.
+def approx_top_payers(spark: SparkSession, root: str, min_share: float = 0.0075) -> DataFrame:
+    """Heavy payers: all who sent at least ``min_share`` of the transfers.
 
     Counts are combined map-side per payer (a partial aggregate), so a payer holding a large share
-    of all transfers costs one row per partition in the shuffle; the share and the ranking read only
-    the aggregated counts.
+    of all transfers costs one row per partition in the shuffle.
     """
     counts = all_transfers(spark, root).groupBy("emisor").agg(F.count("*").alias("transfers_est"))
-    total = counts.agg(F.sum("transfers_est")).first()[0] or 0
-    return (counts.filter(F.col("transfers_est") >= F.lit(min_share * total))
-            .orderBy(F.col("transfers_est").desc(), F.col("emisor")).limit(k)
-            .select("emisor", "transfers_est"))
+    total = counts.agg(F.sum("transfers_est").alias("total"))
+    return counts.crossJoin(F.broadcast(total)).filter(F.col("transfers_est") >= min_share * F.col("total")).drop("total")
 
 
 def transfers_vs_zelle_tenders(spark: SparkSession, root: str) -> DataFrame:

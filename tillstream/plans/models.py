@@ -1,5 +1,4 @@
-"""Model-style jobs on the parsed tables: identity clusters, forecasts, anomaly scores, attribution,
-and transfer-to-invoice matching.
+"""Model-style jobs on the parsed tables: identity clusters, forecasts, anomaly scores and attribution.
 
 All are DataFrame jobs: iterative ones (connected components) cut lineage with reliable checkpoints
 in the shared ``spark.checkpoint.dir`` every round; statistics use sketches or per-group aggregates
@@ -176,30 +175,3 @@ def alert_site_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Predicted site of transfer alerts that carry no site label, trained on labelled alerts."""
     rows = bank_alerts(spark, root)
     return attribute_sites(rows.filter(F.col("etiqueta").isNotNull()), rows.filter(F.col("etiqueta").isNull()))
-
-
-# --------------------------------------------------------------------------------------------
-# Transfer alerts against ZELLE tenders
-# --------------------------------------------------------------------------------------------
-
-def transfer_invoice_matching(spark: SparkSession, root: str) -> DataFrame:
-    """Pair each site-day's transfer alerts with its invoice ZELLE tender lines by amount order.
-
-    Alerts are in dollars and tenders in bolívares, so amounts are matched by rank within the site
-    and day (largest with largest); ``implied_rate`` = tender bolívares per dollar shows whether a
-    pairing is plausible. Unpaired alerts or tenders keep nulls on the other side.
-    """
-    tr = (mailbox.all_transfers(spark, root).filter(F.col("fecha").isNotNull())
-          .select("id", "etiqueta", F.col("fecha").alias("date"), "emisor", "monto_usd"))
-    zl = (analytics.invoices(spark, root)
-          .select("etiqueta", F.col("fecha_documento").alias("date"), "filename", "num_documento",
-                  F.explode("medios_pago").alias("t"))
-          .filter(F.col("t.medio") == "ZELLE")
-          .select("etiqueta", "date", "filename", "num_documento", F.col("t.monto").alias("monto_bs")))
-    key = ["etiqueta", "date"]
-    tr = tr.withColumn("rank", F.row_number().over(Window.partitionBy(*key).orderBy(F.col("monto_usd").desc(), "id")))
-    zl = zl.withColumn("rank", F.row_number().over(
-        Window.partitionBy(*key).orderBy(F.col("monto_bs").desc_nulls_last(), "filename", "num_documento")))
-    j = tr.join(zl, key + ["rank"], "full_outer")
-    return j.select("etiqueta", "date", "rank", "id", "emisor", "monto_usd", "filename", "num_documento", "monto_bs",
-                    F.when(F.col("monto_usd") > 0, F.col("monto_bs") / F.col("monto_usd")).alias("implied_rate"))
