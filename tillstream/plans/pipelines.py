@@ -8,6 +8,7 @@ restarted after a crash, loads nothing twice (see :mod:`tillstream.sources.sinks
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -104,12 +105,12 @@ def landed_files(wh: Warehouse, label: str | None = None, date: str | None = Non
 
 
 def _rejected_files(wh: Warehouse, codes: list[str], run_id: str) -> DataFrame:
-    """``path, feed`` of the files that a run rejected as a whole."""
-    out = wh.spark.createDataFrame([], "path string, feed string")
+    """``path, feed`` of the files that a run rejected as a whole, and the ``reason``."""
+    out = wh.spark.createDataFrame([], "path string, feed string, reason string")
     for code in codes:
         rows = wh.table_run(f"{REJECTS_TABLE}/{code}", run_id, schemas.REJECTS).filter(F.col("level") == "file")
-        out = out.unionByName(rows.select(F.col("source").alias("path"), F.lit(code).alias("feed")))
-    return out.distinct()
+        out = out.unionByName(rows.select(F.col("source").alias("path"), F.lit(code).alias("feed"), "reason"))
+    return out.dropDuplicates(["path", "feed"])
 
 
 def process_lake(spark: SparkSession, root: str, warehouse: str, run_ts: datetime | None = None,
@@ -164,28 +165,43 @@ def load_lake_folder(spark: SparkSession, directory: str, ledger: DataFrame, war
     """
     run_ts = run_ts or session.utc_now()
     run_id = run_id or session.new_run_id(run_ts)
-    wh = Warehouse(spark, warehouse)
-    done = wh.ledger().select("source", "feed").unionByName(ledger.select("source", "feed"))
     named = routing.classify_files(lake.with_path_parts(lake.list_lake_directory(spark, directory)))
-    # written down, so that the report speaks of the files and the ledger as they were before the load
-    wh.write(_pending_files(named, done.withColumnRenamed("source", "path")), "_folder_files", run_id)
-    flagged = wh.table_run("_folder_files", run_id, schemas.parse_schema("path string, feed string, skipped boolean"))
+    files = load_listed(Warehouse(spark, warehouse), named, lambda pending: lake.read_lake_files(pending, directory),
+                        ledger, run_id, run_ts)
+    return files.select("path", "feed", "outcome", "records")
+
+
+def load_listed(wh: Warehouse, named: DataFrame, read: Callable[[DataFrame], DataFrame], ledger: DataFrame,
+                run_id: str, run_ts: datetime) -> DataFrame:
+    """Load the files that ``named`` lists (``path, feed``) and return the outcome of each.
+
+    ``read`` gives the bytes of the files that are neither in ``ledger`` nor in the warehouse's own. Returns
+    ``path``, ``feed``, ``outcome``, ``records`` and, for rejected files, the ``reason``. Asking again for a
+    finished run gives its report again and loads nothing.
+    """
+    listed = schemas.parse_schema("path string, feed string, skipped boolean")
+    finished = wh.is_committed(run_id)
+    if not finished:
+        # written down, so that the report speaks of the files and the ledger as they were before the load
+        done = wh.ledger().select("source", "feed").unionByName(ledger.select("source", "feed"))
+        wh.write(_pending_files(named, done.withColumnRenamed("source", "path")), "_folder_files", run_id, listed)
+    flagged = wh.table_run("_folder_files", run_id, listed)
     pending = flagged.filter("feed is not null and not skipped")
     codes = [r["feed"] for r in pending.select("feed").distinct().collect()]
-    if not wh.is_committed(run_id):
-        _load_files(wh, pending, lake.read_lake_files(pending, directory), codes, run_id, run_ts)
+    if not finished:
+        _load_files(wh, pending, read(pending), codes, run_id, run_ts)
 
-    records = spark.createDataFrame([], "path string, records bigint")
+    records = wh.spark.createDataFrame([], "path string, records bigint")
     for code in codes:
         feed = schemas.FEED_BY_CODE[code]
         records = records.unionByName(wh.table_run(feed.table, run_id, feed.schema).groupBy(F.col("filename").alias("path"))
                                       .agg(F.count("*").alias("records")))
+    rejected = _rejected_files(wh, codes, run_id).groupBy("path").agg(F.min("reason").alias("reason"), F.lit(True).alias("rejected"))
     outcome = (F.when(F.col("feed").isNull(), "unmatched").when(F.col("skipped"), "skipped")
                .when(F.col("rejected"), "rejected").otherwise("loaded"))
-    rejected = _rejected_files(wh, codes, run_id).select("path", F.lit(True).alias("rejected"))
     return (flagged.join(rejected, "path", "left").join(records, "path", "left").withColumn("outcome", outcome)
             .select("path", "feed", "outcome", F.when(F.col("outcome") == "loaded", F.coalesce("records", F.lit(0)))
-                    .otherwise(0).cast("bigint").alias("records")))
+                    .otherwise(0).cast("bigint").alias("records"), "reason"))
 
 
 def run_rejects(spark: SparkSession, warehouse: str) -> DataFrame:
