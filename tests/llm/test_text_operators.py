@@ -233,6 +233,28 @@ def test_personal_data_in_groups_and_at_the_edges_of_texts(spark):
     assert [got[100 + i] for i in range(len(new))] == [spans for _, spans in new]
 
 
+def test_credentials_and_counterexamples(spark):
+    # made-up credentials and numbers; the card-like numbers behind "order no" fail their checksum
+    key = "9f3a5b7c1d2e4f60"
+    texts = [(f'API_KEY = "{key}"', "secret:11:27"), (f"seen in the log: {key}.", "secret:17:33"), ("token: short1", ""),
+             ("secret = 10.20.30.40.example", "ip:9:20"), ("the token is 1234567890abcdef12", ""), ("token = abcdefghijklmnopqrst", "")]
+    cards = ["4111111111111111", "5500005555555559", "4012888888881881"]
+    texts += [(f"order no {c} {w}", "card:9:25") for c, w in zip(cards, "abc")]
+    texts += [(f"order no 411111111111111{i} {w}", "") for i, w in zip((2, 3, 4, 5), "defg")]
+    frame = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r for r in personal_data.personal_data(frame).collect()}
+    assert [got[i].spans for i in range(len(texts))] == [spans for _, spans in texts]
+    assert [got[i].n_spans for i in range(len(texts))] == [len(spans.split(",")) if spans else 0 for _, spans in texts]
+
+
+def test_identifiers_behind_the_same_two_words(spark):
+    # made-up phone numbers, each followed by another word
+    known = [(i, f"my number: +1 555 010 {1000 + i} w{chr(97 + i)}") for i in range(5)]
+    frame = spark.createDataFrame(known + [(9, "my number: 555-0177 or so"), (10, "a number: 555-0188 or not")], "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in personal_data.personal_data(frame).collect()}
+    assert got[9] == "phone:11:19" and got[10] == ""
+
+
 def test_host_trust_spreads_along_links(spark):
     link = lambda *hosts: "".join(f'<a href="http://{h}/x">y</a>' for h in hosts)
     pages = [(1, "https://Good.com/a?b#c", link("friend.org")), (2, "http://bad.net/es/1", ""), (3, "http://shady.info/", link("bad.net")),

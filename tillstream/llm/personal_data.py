@@ -1,9 +1,10 @@
 """Personal data in texts: fixed patterns, and identifiers that stand where known ones stand.
 
-Fixed patterns find e-mail addresses, IP addresses, payment cards and phone numbers. They are the seeds
-of a bootstrap: the words around them are patterns ("call ... today"), and other tokens with digits found
-between the same words may be identifiers too; a number written in several groups is one token. Patterns and instances score each other over a few
-iterations on their graph; instances that reliable patterns agree on are reported as well.
+Fixed patterns find e-mail addresses, IP addresses, payment cards and phone numbers, and the values given to names
+like ``token`` or ``password``. They are the seeds of a bootstrap: the words around them are patterns ("call ...
+today"), and other tokens with digits found in the same surroundings may be identifiers too; a number written in several
+groups is one token. Numbers that look like a card or an address but fail its check are counterexamples. Patterns and
+instances score each other over a few iterations on their graph; instances in reliable patterns are reported as well.
 """
 
 from __future__ import annotations
@@ -19,7 +20,12 @@ from pyspark.sql import functions as F
 from tillstream.llm.tables import stored, text_column
 from tillstream.sources.lake import read_table
 
-KINDS = ("email", "ip", "card", "phone")
+#: The kinds that fixed patterns count, and that of credentials.
+FIXED = ("email", "ip", "card", "phone")
+KINDS = (*FIXED, "secret")
+SECRET = len(FIXED)
+#: Stands in for the kind of a counterexample.
+REFUTED = -1
 ITERATIONS = 3
 #: A pattern counts from this many different seed values on.
 MIN_SEEDS = 3
@@ -34,6 +40,12 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
+LETTER = re.compile("[A-Za-z]")
+#: A long value behind a colon or equals sign, and the names before it that make it a credential.
+ASSIGNED = re.compile(r"[:=]\s{0,3}[\"']?([A-Za-z0-9+/=_.-]{16,})")
+NAMED = re.compile(r"(?:password|passwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key)[\"']?\s{0,3}\Z", re.IGNORECASE)
+#: Looks like a card number or an IP address.
+CHECKED = re.compile(r"[0-9](?:[ -]?[0-9]){13,18}|[0-9]+(?:\.[0-9]+){3}")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: A word that is a number or a group of its digits, between the punctuation around it.
 GROUP = re.compile(r"[\"'\[{<]*([+(]*[0-9](?:[0-9()./-]*[0-9)])?)[\"'\]}>.,;:!?]*")
@@ -73,6 +85,19 @@ def seed_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def secret_spans(text: str, seeds: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Spans of credentials in the form of :func:`seed_spans`, without those that overlap one of ``seeds``."""
+    found, at = [], 0
+    for m in ASSIGNED.finditer(text):
+        start, end = m.span(1)
+        if DIGIT.search(m[1]) and LETTER.search(m[1]) and NAMED.search(text, max(0, m.start() - 24), m.start()):
+            while at < len(seeds) and seeds[at][2] <= start:
+                at += 1
+            if at == len(seeds) or seeds[at][0] >= end:
+                found.append((start, SECRET, end))
+    return found
+
+
 def written(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
@@ -96,8 +121,22 @@ def _number_end(text: str, words: list[tuple[int, int]], i: int, limit: int) ->
     return i
 
 
+def _digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
+def _patterns(around: list[str], value: str) -> list[int]:
+    """Digests of the patterns of a value between two words on each side.
+
+    They are the next words on both sides, and both words of one side with whether the value has letters.
+    """
+    form = "code" if LETTER.search(value) else "number"
+    sides = [("before", *around[:2], form), ("after", *around[2:], form)]
+    return [_digest("\0".join(p)) for p in [("between", *around[1:3])] + [side for side in sides if EDGE not in side]]
+
+
 def mentions(text: str, seeds: list[tuple[int, int, int]]) -> list[dict]:
-    """Seeds and other tokens with digits, each with the words before and after it as its pattern."""
+    """Seeds and other tokens with digits, each with digests of its value and of its patterns."""
     if not seeds and not DIGIT.search(text):
         return []
     out, words, next_seed = [], [(m.start(), m.end()) for m in WORD.finditer(text)], 0
@@ -117,76 +156,80 @@ def mentions(text: str, seeds: list[tuple[int, int, int]]) -> list[dict]:
             a, b = _bare(text[start:end])
             start, end = start + a, start + b
         if kind is not None or end - start >= MIN_LENGTH and DIGIT.search(text, start, end):
-            before = text[slice(*words[first - 1])].lower() if first else EDGE
-            after = text[slice(*words[i + 1])].lower() if i + 1 < len(words) else EDGE
-            digest = hashlib.blake2b(text[start:end].encode(), digest_size=8).digest()
-            out.append({"start": start, "end": end, "kind": kind, "before": before[:64], "after": after[:64],
-                        "value": int.from_bytes(digest, "little", signed=True)})
+            value = text[start:end]
+            around = [text[slice(*words[j])].lower() if 0 <= j < len(words) else EDGE for j in (first - 2, first - 1, i + 1, i + 2)]
+            out.append({"start": start, "end": end, "kind": REFUTED if kind is None and CHECKED.fullmatch(value) else kind,
+                        "patterns": _patterns(around, value), "value": _digest(value)})
         i += 1
     return out
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    found_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.int32()), ("before", pa.string()),
-                                     ("after", pa.string()), ("value", pa.int64())]))
+    found_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.int32()),
+                                     ("patterns", pa.list_(pa.int64())), ("value", pa.int64())]))
     for batch in batches:
         for at in range(0, batch.num_rows, 512):
             part = batch.slice(at, 512)
             texts = [text or "" for text in part["text"].to_pylist()]
             seeds = [seed_spans(text) for text in texts]
             base = [written(spans) for spans in seeds]
+            known = [sorted(spans + secret_spans(text, spans)) for text, spans in zip(texts, seeds)]
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], *[pa.array([sum(s[1] == k for s in spans) for spans in seeds], pa.int64()) for k in range(len(KINDS))],
-                 pa.array([hashlib.sha256(b.encode()).hexdigest() for b in base]), pa.array(base),
-                 pa.array([mentions(text, spans) for text, spans in zip(texts, seeds)], found_type)],
-                names=["doc_id", *[f"n_{k}" for k in KINDS], "base_sha256", "base", "found"])
+                [part["doc_id"], *[pa.array([sum(s[1] == k for s in spans) for spans in seeds], pa.int64()) for k in range(len(FIXED))],
+                 pa.array([hashlib.sha256(b.encode()).hexdigest() for b in base]), pa.array([written(spans) for spans in known]),
+                 pa.array([mentions(text, spans) for text, spans in zip(texts, known)], found_type)],
+                names=["doc_id", *[f"n_{k}" for k in FIXED], "base_sha256", "known", "found"])
 
 
-_SCAN = ("doc_id long, " + ", ".join(f"n_{k} long" for k in KINDS) + ", base_sha256 string, base string, "
-         "found array<struct<start: long, end: long, kind: int, before: string, after: string, value: long>>")
+_SCAN = ("doc_id long, " + ", ".join(f"n_{k} long" for k in FIXED) + ", base_sha256 string, known string, "
+         "found array<struct<start: long, end: long, kind: int, patterns: array<long>, value: long>>")
 
 
 def score_instances(mentioned: DataFrame) -> DataFrame:
-    """Instances that reliable patterns agree on: ``value``, ``kind`` and ``score``.
+    """Instances that a reliable pattern holds: ``value``, ``kind`` and ``score``.
 
-    ``mentioned`` has ``before``, ``after``, ``value`` and ``kind`` (null for tokens that are no seeds). The
-    confidence of a pattern is the mean score of its different instances, where seeds have 1; an
-    instance is wrong only if all its patterns are. Each pattern stands for the kind of most of its seeds.
+    ``mentioned`` has ``pattern``, ``value`` and ``kind`` (null for tokens that are no seeds). The confidence of a
+    pattern is the mean score of its different instances, where seeds have 1 and counterexamples 0; any other
+    instance is as sure as its best pattern. Each pattern stands for the kind of most of its seeds. Credentials are
+    returned too, since they may stand elsewhere without their name.
     """
-    edges = stored(mentioned.groupBy("before", "after", "value").agg(F.min("kind").alias("kind")), "personal-data")
-    per_kind = edges.filter("kind is not null").groupBy("before", "after", "kind").count()
-    trusted = (per_kind.groupBy("before", "after").agg(F.sum("count").alias("seeds"), F.max_by("kind", F.struct("count", "kind")).alias("stands_for"))
+    edges = stored(mentioned.groupBy("pattern", "value").agg(F.max("kind").alias("kind")), "personal-data")
+    secrets = edges.filter(F.col("kind") == SECRET).select("value", "kind", F.lit(1.0).alias("score"))
+    per_kind = edges.filter("kind >= 0").groupBy("pattern", "kind").count()
+    trusted = (per_kind.groupBy("pattern").agg(F.sum("count").alias("seeds"), F.max_by("kind", F.struct("count", "kind")).alias("stands_for"))
                .filter(F.col("seeds") >= MIN_SEEDS).drop("seeds"))
-    edges = stored(edges.join(trusted, ["before", "after"]), "personal-data")
-    scores = edges.groupBy("value").agg(F.max(F.col("kind").isNotNull().cast("double")).alias("score"))
+    edges = stored(edges.join(trusted, "pattern"), "personal-data")
+    fixed = F.when(F.max("kind") >= 0, 1.0).when(F.max("kind") == REFUTED, 0.0)
+    scores = edges.groupBy("value").agg(F.coalesce(fixed, F.lit(0.0)).alias("score"))
     for _ in range(ITERATIONS):
-        confidence = edges.join(scores, "value").groupBy("before", "after").agg(F.avg("score").alias("confidence"))
-        scores = edges.join(confidence, ["before", "after"]).groupBy("value").agg(
-            F.when(F.count("kind") > 0, 1.0).otherwise(1 - F.product(1 - F.col("confidence"))).alias("score"),
-            F.max_by("stands_for", "confidence").alias("stands_for"), F.count("kind").alias("seeds"))
-        scores = stored(scores, "personal-data")
-    return scores.filter((F.col("seeds") == 0) & (F.col("score") >= MIN_CONFIDENCE)).select("value", F.col("stands_for").alias("kind"), "score")
+        confidence = edges.join(scores, "value").groupBy("pattern").agg(F.avg("score").alias("confidence"))
+        scores = stored(edges.join(confidence, "pattern").groupBy("value").agg(
+            F.coalesce(fixed, F.max("confidence")).alias("score"), F.max_by("stands_for", F.struct("confidence", "stands_for")).alias("stands_for"),
+            F.max("kind").alias("known")), "personal-data")
+    found = scores.filter(F.col("known").isNull() & (F.col("score") >= MIN_CONFIDENCE)).select("value", F.col("stands_for").alias("kind"), "score")
+    return found.unionByName(secrets).groupBy("value").agg(F.max("kind").alias("kind"), F.max("score").alias("score"))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
     """Personal data in each text.
 
-    Returns one row per row of ``docs``: ``doc_id``, the number of seeds of each kind, ``base_sha256`` of the
-    written seeds, and ``spans``: seeds and discovered identifiers as ``kind:start:end`` in code points, in
-    order, joined by commas. Null and empty texts have none. Repeated rows give equal rows; equal values
+    Returns one row per row of ``docs``: ``doc_id``, the matches of each fixed pattern, ``base_sha256`` of these
+    matches as written, ``spans``: they, credentials and discovered identifiers as ``kind:start:end`` in code points, in
+    order, joined by commas, and ``n_spans``. Null and empty texts have none. Repeated rows give equal rows; equal values
     count once as evidence. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     scanned = stored(text_column(docs).mapInArrow(_scan, _SCAN).withColumn("row_id", F.monotonically_increasing_id()), "personal-data")
     mentioned = scanned.select("row_id", F.explode("found").alias("m")).select("row_id", "m.*")
-    discovered = score_instances(mentioned)
-    name = F.element_at(F.array(*map(F.lit, KINDS)), F.col("kind") + 1)
+    discovered = score_instances(mentioned.select(F.explode("patterns").alias("pattern"), "value", "kind"))
+    names = F.array(*map(F.lit, KINDS))
     added = (mentioned.filter("kind is null").drop("kind").join(discovered, "value")
-             .groupBy("row_id").agg(F.collect_list(F.struct("start", "kind", F.concat_ws(":", name, "start", "end").alias("span"))).alias("added")))
-    base = F.transform(F.filter(F.split("base", ","), lambda s: s != ""), lambda s: F.struct(
-        F.split(s, ":")[1].cast("long").alias("start"), (F.array_position(F.array(*map(F.lit, KINDS)), F.split(s, ":")[0]) - 1).cast("int").alias("kind"), s.alias("span")))
-    every = F.array_sort(F.array_distinct(F.concat(base, F.coalesce("added", F.slice(base, 1, 0)))))
-    return (scanned.join(added, "row_id", "left")
-            .select("doc_id", *[f"n_{k}" for k in KINDS], "base_sha256", F.array_join(F.transform(every, lambda s: s["span"]), ",").alias("spans")))
+             .groupBy("row_id").agg(F.collect_list(F.struct("start", "kind", F.concat_ws(":", names[F.col("kind")], "start", "end").alias("span"))).alias("added")))
+    known = F.transform(F.filter(F.split("known", ","), lambda s: s != ""), lambda s: F.struct(
+        F.split(s, ":")[1].cast("long").alias("start"), (F.array_position(names, F.split(s, ":")[0]) - 1).cast("int").alias("kind"), s.alias("span")))
+    every = F.array_sort(F.array_distinct(F.concat(known, F.coalesce("added", F.slice(known, 1, 0)))))
+    return (scanned.join(added, "row_id", "left").withColumn("every", every)
+            .select("doc_id", *[f"n_{k}" for k in FIXED], "base_sha256", F.array_join(F.transform("every", lambda s: s["span"]), ",").alias("spans"),
+                    F.size("every").cast("long").alias("n_spans")))
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
