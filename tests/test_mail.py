@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import base64
 import json
+import time
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tillstream.functions import exports
 from tillstream.operators import alerts, mail
 
 RUN = datetime(2026, 4, 1, 12, 0, 0)
@@ -107,3 +110,25 @@ def test_parts_at_any_depth_and_undecodable_data(spark):
     assert [a.filename for a in mail.attachment_parts(parts).collect()] == ["FAC1.txt"]
     blobs = spark.createDataFrame([("m1", "A1", "aGk"), ("m1", "A2", "aGkxx"), ("m1", "A3", "aGk=")], "msg_id string, attachment_id string, data string")
     assert {r.attachment_id: r.content for r in mail.distinct_blobs(blobs).collect()} == {"A1": b"hi", "A2": None, "A3": b"hi"}
+
+
+def test_small_messages_share_output_batches():
+    payload = '{"parts": [{"filename": "a.txt"}]}'
+    batch = pa.RecordBatch.from_pydict({"msg_id": [str(i) for i in range(50)], "text": [payload] * 49 + [None]})
+    out = list(exports.mime_nodes([batch]))
+    assert len(out) == 1
+    assert out[0]["msg_id"].to_pylist() == [str(i) for i in range(49) for _ in range(2)]
+    assert out[0]["part_path"].to_pylist() == [[], [0]] * 49
+
+
+def test_well_formed_attachments_need_no_clean_up(spark):
+    """Made-up text of four million characters: with a stray one it takes the slow way, to the same bytes."""
+    def timed(data):
+        start = time.perf_counter()
+        sha = spark.range(1).select(F.sha2(mail.decode_base64url(data), 256)).first()[0]
+        return sha, time.perf_counter() - start
+
+    text = F.repeat(F.lit("QUJD-_-_"), F.lit(500_000) + F.col("id").cast("int"))
+    timed(text)
+    (clean, fast), (stray, slow) = timed(text), timed(F.concat(F.lit("*"), text))
+    assert clean == stray and 2 * fast < slow
