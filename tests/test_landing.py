@@ -34,6 +34,14 @@ def test_first_writer_wins(spark, attachments):
                    ("m4", "existing", None), ("m5", "rejected", "different bytes at path"), ("m6", "rejected", "missing blob")}
 
 
+def test_each_landed_day_is_one_file(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    rows = [(f"N/2026/04/0{i % 2 + 1}/{i}.txt", RUN, 1, b"x", "N", datetime(2026, 4, i % 2 + 1).date()) for i in range(40)]
+    landed = spark.createDataFrame(rows, schemas.LANDED).repartition(4)
+    assert wh.write(landed, "lake_landed", "r", schemas.LANDED, schemas.LANDED_PARTITIONS) == 40
+    assert len(spark.read.parquet(wh.path("lake_landed", "r")).inputFiles()) == 2
+
+
 def test_lake_objects_are_hashed_once(spark, attachments, scratch):
     wh = Warehouse(spark, f"{scratch}/wh")
     objects = spark.createDataFrame([("N/2026/04/02/old.txt", b"old"), ("N/2026/04/02/unasked.txt", b"x")], "path string, content binary")
