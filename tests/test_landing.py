@@ -34,6 +34,13 @@ def test_first_writer_wins(spark, attachments):
                    ("m4", "existing", None), ("m5", "rejected", "different bytes at path"), ("m6", "rejected", "missing blob")}
 
 
+def test_landing_is_planned_without_bytes(spark, attachments):
+    none = spark.createDataFrame([], schemas.DIGESTS)
+    plan = pipelines.landing_plan(attachments.drop("content"), none)
+    assert {(r.msg_id, r.outcome) for r in plan.collect()} == {
+        ("m1", "uploaded"), ("m2", "existing"), ("m3", "rejected"), ("m4", "uploaded"), ("m5", "rejected"), ("m6", "rejected")}
+
+
 def test_each_landed_day_is_one_file(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/wh")
     rows = [(f"N/2026/04/0{i % 2 + 1}/{i}.txt", RUN, 1, b"x", "N", datetime(2026, 4, i % 2 + 1).date()) for i in range(40)]
