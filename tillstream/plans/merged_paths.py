@@ -65,7 +65,9 @@ def merge_load_paths(spark: SparkSession, root: str, warehouse: str | None = Non
     lake, mail, clean = (Warehouse(spark, f"{folder}/{part}") for part in ("lake", "mail", "clean"))
     pipelines.ingest_and_load(spark, root, lake.root, run_ts, wanted, run_id)
     pipelines.sync_feeds(spark, root, mail.root, routing.validate_mail_feeds(None), run_ts, wanted, run_id)
-    report = [(feed.table, *merge_table(lake, mail, clean, feed.table, feed.schema, run_id)) for feed in schemas.FEEDS]
+    merged = pipelines.for_each_feed(lambda code: merge_table(lake, mail, clean, schemas.FEED_BY_CODE[code].table,
+                                                              schemas.FEED_BY_CODE[code].schema, run_id), list(schemas.FEED_BY_CODE))
+    report = [(schemas.FEED_BY_CODE[code].table, *numbers) for code, numbers in merged.items()]
     if not clean.is_committed(run_id):
         clean.commit(run_id, spark.createDataFrame([], "source string, feed string"), run_ts)
     return spark.createDataFrame(report, REPORT)
