@@ -132,9 +132,11 @@ def load_alerts(spark: SparkSession, root: str, wh: Warehouse, msgs: DataFrame,
     if wh.is_committed(run_id):
         return
     pend = MB.pending_alerts(spark, root, wh.ledger(), msgs)
-    rows = alerts.parse_transfer_alerts(MB.alert_inputs(spark, root, pend, None, msgs), run_ts)
-    wh.write(rows, "zelle_transfers", run_id, schemas.ZELLE_TRANSFERS)
-    wh.commit(run_id, pend.select(F.col("msg_id").alias("source"), F.lit(MB.ALERT_FEED).alias("feed")), run_ts)
+    new = mail.with_headers(msgs.select("msg_id", "payload").join(pend.select("msg_id", "etiqueta"), "msg_id"), run_ts)
+    new = pipelines.stage(wh, new, "_staging_alerts", run_id)
+    wh.write(alerts.parse_transfer_alerts(MB.alert_bodies(new), run_ts), "zelle_transfers", run_id, schemas.ZELLE_TRANSFERS)
+    wh.commit(run_id, new.select(F.col("msg_id").alias("source"), F.lit(MB.ALERT_FEED).alias("feed")), run_ts)
+    wh.discard("_staging_alerts", run_id)
 
 
 def transfer_alerts_stream(spark: SparkSession, root: str, warehouse: str, checkpoint: str | None = None) -> DataFrame:
