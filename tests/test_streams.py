@@ -5,13 +5,15 @@ from __future__ import annotations
 import json
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import LEDGER_SCHEMA, TICKET, add_lake_files, write_table
 from tillstream import schemas
-from tillstream.plans import analytics
+from tillstream.plans import analytics, pipelines
 from tillstream.sources.sinks import Warehouse
 from tillstream.streaming import jobs
 
@@ -109,3 +111,35 @@ def test_merge_that_stopped_half_way_changes_nothing(spark, scratch, monkeypatch
     assert numbers(spark, f"{scratch}/wh") == ["a", "b"]
     wh.merge({"invoices": INVOICES})
     assert numbers(spark, f"{scratch}/wh") == ["a", "b"] and len(wh.folders("invoices")) == 1
+
+
+def test_tables_are_merged_side_by_side(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    for run in ("a", "b"):
+        for table in ("invoices", "credit_notes"):
+            wh.write(spark.createDataFrame([(run,)], "num_documento string"), table, run, INVOICES)
+        wh.commit(run, spark.createDataFrame([], "source string, feed string"), datetime(2026, 4, 1))
+    both, read = Barrier(2, timeout=60), Warehouse._read
+
+    def meet(*args):
+        both.wait()  # passes once the other table is being merged too
+        return read(*args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "_read", meet)
+        wh.merge({"invoices": INVOICES, "credit_notes": INVOICES})
+    for table in ("invoices", "credit_notes"):
+        assert len(wh.folders(table)) == 1
+        assert sorted(r.num_documento for r in wh.table(table, INVOICES).collect()) == ["a", "b"]
+
+
+def test_staged_files_do_not_multiply_with_feeds(spark, scratch):
+    wh, partitions = Warehouse(spark, f"{scratch}/wh"), spark.conf.get("spark.sql.shuffle.partitions")
+    rows = spark.range(1800).select("id", F.concat(F.lit("feed"), F.col("id") % len(schemas.FEEDS)).alias("feed"))
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "45")
+        staged = pipelines.stage(wh, rows, "_staging", "a", "feed")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert len(staged.inputFiles()) <= 45
+    assert sorted(map(tuple, staged.select("id", "feed").collect())) == sorted(map(tuple, rows.collect()))

@@ -63,6 +63,13 @@ def test_reader_kinds_and_padding():
     assert rows[3][0] == ("date", "2026-03-29 12:00:00")
 
 
+def test_small_and_large_sheets_read_the_same(monkeypatch):
+    data = workbook([["a", "b"], [], [1, ..., True], [46110.5, None, "x", "y"], [...]], date_cells={(3, 0)})
+    whole = list(xlsx.read_first_sheet(data))
+    monkeypatch.setattr(xlsx, "WHOLE_BYTES", 0)
+    assert list(xlsx.read_first_sheet(data)) == whole and len(whole) == 4
+
+
 def test_corrupt_workbook_is_a_reject(spark):
     docs = make_docs(spark, {"A/2026/01/01/Liquidacion.xls": b"\xd0\xcf\x11\xe0 legacy"})
     good, rejects = tabular.parse_feed(docs, "UBII", RUN)
